@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.plans.common import DEFAULT, store
+from demandlab.sources.tables import stream_source
 from demandlab.streaming import facts
 
 
@@ -15,7 +16,7 @@ def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
 
 
 def _source(data_dir: str, table: str) -> str:
-    return f"{data_dir.rstrip('/')}/{table}.parquet"
+    return stream_source(data_dir, table)
 
 
 def sales_label_stream(spark: SparkSession, data_dir: str) -> DataFrame:

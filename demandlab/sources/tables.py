@@ -95,3 +95,14 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str,
     frame = spark.read.format("jdbc").options(**options).load()
     schema = schemas.TABLES[name]
     return frame.select([frame[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def stream_source(root: str, name: str, suffix: str = ".parquet") -> str:
+    """Path to stream a table from: its folder, or a pattern matching its single file.
+
+    File stream sources watch a folder or a glob pattern. Wrapping the last
+    character in brackets turns a one-file table path into a pattern that
+    matches exactly that file, so single-file tables stream too.
+    """
+    path = f"{root.rstrip('/')}/{name}{suffix}"
+    return f"{path[:-1]}[{path[-1]}]"
