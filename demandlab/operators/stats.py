@@ -56,7 +56,9 @@ def exact_medians(frame: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, median, n): exact median of non-NULL values as double.
 
     For an even count the median is the mean of the two middle values.
-    Columns without a value get a NULL median and n = 0.
+    Columns without a value get a NULL median and n = 0. Two passes over the
+    data: a sketch pass for count and bracket, then one histogram pass that
+    keeps only the distinct values inside the bracket.
     """
     values = long_values(frame, columns)
     half = 3.0 / BRACKET_ACCURACY
@@ -68,22 +70,27 @@ def exact_medians(frame: DataFrame, columns: list[str]) -> DataFrame:
                        F.col("bracket")[0].alias("lo"), F.col("bracket")[1].alias("hi"),
                        # 0-based ranks of the two middle values
                        F.floor((F.col("n") - 1) / 2).alias("r1"), F.floor(F.col("n") / 2).alias("r2")))
-    # One summary row per column: joining it back multiplies nothing.
-    tagged = values.join(F.broadcast(summary), "column_name")
-    below = (tagged.groupBy("column_name")
-             .agg(F.sum(F.when(F.col("value") < F.col("lo"), 1).otherwise(0)).alias("below")))
-    inside = (tagged.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")))
-    upto = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (inside.join(below, "column_name")
+    # One summary row per column, so the broadcast side is bounded by the column count.
+    value = F.col("value")
+    place = (F.when(value < F.col("lo"), F.lit(-1)).when(value > F.col("hi"), F.lit(1)).otherwise(F.lit(0)))
+    histogram = (values.join(F.broadcast(summary.select("column_name", "lo", "hi")), "column_name")
+                 .groupBy("column_name", place.alias("place"), F.when(place == 0, value).alias("value"))
+                 .agg(F.count(F.lit(1)).alias("cnt")))
+    per_column = Window.partitionBy("column_name")
+    upto = per_column.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    # The histogram holds, per column, two outside counts and the distinct bracket values only.
+    ranked = (histogram
+              .withColumn("below", F.sum(F.when(F.col("place") == -1, F.col("cnt")).otherwise(0)).over(per_column))
+              .where(F.col("place") == 0)
               .withColumn("last_rank", F.col("below") + F.sum("cnt").over(upto) - 1)
               .withColumn("first_rank", F.col("last_rank") - F.col("cnt") + 1))
+
+    def value_at(rank: str):
+        hit = (F.col("first_rank") <= F.col(rank)) & (F.col(rank) <= F.col("last_rank"))
+        return F.min(F.when(hit, F.col("value")))
+
     picks = (ranked.join(F.broadcast(summary.select("column_name", "r1", "r2")), "column_name")
-             .groupBy("column_name")
-             .agg(F.min(F.when((F.col("first_rank") <= F.col("r1")) & (F.col("r1") <= F.col("last_rank")),
-                               F.col("value"))).alias("v1"),
-                  F.min(F.when((F.col("first_rank") <= F.col("r2")) & (F.col("r2") <= F.col("last_rank")),
-                               F.col("value"))).alias("v2")))
+             .groupBy("column_name").agg(value_at("r1").alias("v1"), value_at("r2").alias("v2")))
     result = (summary.select("column_name", "n").join(picks, "column_name", "left")
               .select("column_name", ((F.col("v1") + F.col("v2")) / 2).alias("median"), "n"))
     return (_column_names(frame, columns).join(result, "column_name", "left")

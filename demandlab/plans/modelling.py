@@ -48,6 +48,18 @@ def train_demand_model(spark: SparkSession, data_dir: str, kind: str = "forest",
     return TrainedModel(fitted, fill, train, test, path)
 
 
+def saved_or_trained_model(spark: SparkSession, data_dir: str, kind: str = "forest") -> PipelineModel:
+    """The model saved under the run date, fitting and saving it first if absent."""
+    path = model_path(spark, data_dir, kind)
+    try:
+        return dm.load_model(path)
+    except Exception as missing:
+        if "Path does not exist" not in str(missing) and "PATH_NOT_FOUND" not in str(missing) \
+                and "does not exist" not in str(missing):
+            raise
+    return dm.load_model(train_demand_model(spark, data_dir, kind).path)
+
+
 def _test_predictions(trained: TrainedModel, model: PipelineModel | None = None) -> DataFrame:
     return dm.predict(model or trained.model, dm.with_label(trained.test))
 
