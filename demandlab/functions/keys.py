@@ -10,15 +10,16 @@ rejected.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted key text: optional minus sign, then one or more ASCII digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+# Accepted key text: optional minus sign, then one or more ASCII digits, and
+# nothing else (\A and \z anchor the whole text; $ would allow a final newline).
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 # Largest signed 64-bit value; it is rejected as a sentinel.
 LONG_MAX = 9223372036854775807
 
 
 def trimmed_key(key: Column) -> Column:
-    return F.regexp_replace(key, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(key, r"\A[ \t]+|[ \t]+\z", "")
 
 
 def clean_sku(key: Column) -> Column:
