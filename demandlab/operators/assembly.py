@@ -60,7 +60,8 @@ def feature_columns(blocks) -> list[str]:
 
 
 def feature_table(inputs: Inputs, items: DataFrame, days: list[dt.date], cfg: RunConfig,
-                  blocks=ALL_BLOCKS, extra_blocks: tuple[DataFrame, ...] = ()) -> DataFrame:
+                  blocks=ALL_BLOCKS, extra_blocks: tuple[DataFrame, ...] = (),
+                  reuse_items: bool = True) -> DataFrame:
     """Build the feature rows of ``items``' SKUs for every day in ``days``.
 
     ``items`` is an item-level universe (sku, item_id, sizes); SKUs whose
@@ -70,6 +71,10 @@ def feature_table(inputs: Inputs, items: DataFrame, days: list[dt.date], cfg: Ru
     """
     chosen = set(check_blocks(blocks))
     days = sorted(set(days))
+    if reuse_items:
+        # Every block joins the universe; materialise it once in the shared
+        # checkpoint folder instead of re-deriving it from the catalogue per block.
+        items = items.checkpoint(eager=True)
     skus = items.groupBy("sku").agg(F.max(F.col("item_id").isNotNull()).alias("_known"))
     if "size" in chosen:
         skus = skus.join(item_size(items), "sku", "left")

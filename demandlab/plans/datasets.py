@@ -66,11 +66,19 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_datasets(spark: SparkSession, data_dir: str, training_offsets=TRAINING_OFFSETS,
                    seed: int = DEFAULT.seed) -> tuple[DataFrame, DataFrame]:
-    """(train, test): balanced training days and the whole test day, unimputed."""
+    """(train, test): balanced training days and the whole test day, unimputed.
+
+    Both come from one feature build over all their days, checkpointed to the
+    shared checkpoint folder, so fitting and exporting read it instead of
+    recomputing the features.
+    """
     if 1 in set(training_offsets):
         raise ValueError("offset 1 is the test day and cannot be a training day")
-    test = build_training_features(spark, data_dir, (1,))
-    train = balanced_training_days(spark, data_dir, training_offsets, seed)
+    test_day = yesterday()
+    history = build_training_features(spark, data_dir, (1, *training_offsets)).checkpoint(eager=True)
+    is_test = F.col("snapshot_date") == F.lit(test_day).cast("date")
+    test = history.where(is_test)
+    train = dataset.balanced_sample(history.where(~is_test), seed)
     return train, test
 
 

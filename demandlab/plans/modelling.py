@@ -32,13 +32,12 @@ def train_demand_model(spark: SparkSession, data_dir: str, kind: str = "forest",
                        export: bool = False) -> TrainedModel:
     """Build the data sets, fit the model on the imputed training days, save it.
 
-    The training and test sets are checkpointed to the shared checkpoint
-    folder, so fitting (which reads its input several times) does not
-    recompute the feature plan.
+    The data sets are checkpointed to the shared checkpoint folder, so
+    fitting (which reads its input several times) does not recompute the
+    feature plan.
     """
     train, test = model_datasets(spark, data_dir)
     train = train.checkpoint(eager=True)
-    test = test.checkpoint(eager=True)
     if export:
         export_model_datasets(spark, data_dir, train, test)
     fill = dataset.fill_values(dataset.fill_label(train))
