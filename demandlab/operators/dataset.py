@@ -81,6 +81,25 @@ def balanced_sample(features: DataFrame, seed: int, keep_whole=()) -> DataFrame:
     return kept_whole.unionByName(positives).unionByName(drawn)
 
 
+def balance_weights(population: DataFrame, sample: DataFrame, weight: str = "weight") -> DataFrame:
+    """Add inverse-inclusion weights to a balanced sample.
+
+    A day's M missing-label rows are represented by the K drawn ones, so each
+    drawn row stands for M / K rows; every other row stands for itself. A
+    model fitted with these weights learns the population's label mix while
+    training only on the balanced rows. The weight table has one row per day.
+    """
+    missing = F.sum(F.col(LABEL).isNull().cast("int"))
+    m = population.groupBy("snapshot_date").agg(missing.alias("_m"))
+    k = sample.groupBy("snapshot_date").agg(missing.alias("_k"))
+    rates = m.join(k, "snapshot_date").select(
+        "snapshot_date", F.when(F.col("_k") > 0, F.col("_m") / F.col("_k")).otherwise(F.lit(1.0)).alias("_w"))
+    return (sample.join(F.broadcast(rates), "snapshot_date", "left")
+            .withColumn(weight, F.when(F.col(LABEL).isNull(), F.coalesce(F.col("_w"), F.lit(1.0)))
+                        .otherwise(F.lit(1.0)))
+            .drop("_w"))
+
+
 def approx_balanced_sample(features: DataFrame, seed: int, keep_whole=()) -> DataFrame:
     """Balancing by a per-day keep rate min(1, P / M) instead of an exact count.
 

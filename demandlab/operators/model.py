@@ -53,15 +53,21 @@ def fill_stage(fill: dict, predictors: list[str]) -> SQLTransformer:
     return SQLTransformer(statement="SELECT *, " + ", ".join(parts) + " FROM __THIS__")
 
 
-def forest(seed: int, num_trees: int = 50, max_depth: int = 10) -> RandomForestRegressor:
-    return RandomForestRegressor(featuresCol=FEATURES_COLUMN, labelCol=LABEL_COLUMN, seed=seed,
-                                 numTrees=num_trees, maxDepth=max_depth,
-                                 featureSubsetStrategy="onethird", subsamplingRate=1.0)
-
-
-def boosted_absolute(seed: int, max_iter: int = 40, max_depth: int = 5) -> GBTRegressor:
-    return GBTRegressor(featuresCol=FEATURES_COLUMN, labelCol=LABEL_COLUMN, seed=seed,
-                        lossType="absolute", maxIter=max_iter, maxDepth=max_depth, stepSize=0.1)
+def forest(seed: int, num_trees: int = 50, max_depth: int = 10,
+           weight_col: str | None = None) -> RandomForestRegressor:
+    """Random forest on variance (MLlib forests have no absolute-error criterion)."""
+    forest_ = RandomForestRegressor(featuresCol=FEATURES_COLUMN, labelCol=LABEL_COLUMN, seed=seed,
+                                    numTrees=num_trees, maxDepth=max_depth,
+                                    featureSubsetStrategy="onethird", subsamplingRate=1.0)
+    return forest_.setWeightCol(weight_col) if weight_col else forest_
+
+
+def boosted_absolute(seed: int, max_iter: int = 40, max_depth: int = 5,
+                     weight_col: str | None = None) -> GBTRegressor:
+    """Gradient-boosted trees minimising absolute error."""
+    boosted = GBTRegressor(featuresCol=FEATURES_COLUMN, labelCol=LABEL_COLUMN, seed=seed,
+                           lossType="absolute", maxIter=max_iter, maxDepth=max_depth, stepSize=0.1)
+    return boosted.setWeightCol(weight_col) if weight_col else boosted
 
 
 def demand_pipeline(fill: dict, estimator, predictors=PREDICTORS) -> Pipeline:

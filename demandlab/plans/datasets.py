@@ -64,22 +64,26 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.train_test_split(history, yesterday()).select("snapshot_date", "sku", "split")
 
 
-def model_datasets(spark: SparkSession, data_dir: str, training_offsets=TRAINING_OFFSETS,
-                   seed: int = DEFAULT.seed) -> tuple[DataFrame, DataFrame]:
-    """(train, test): balanced training days and the whole test day, unimputed.
+def model_history(spark: SparkSession, data_dir: str, training_offsets=TRAINING_OFFSETS) -> DataFrame:
+    """Features of the test day and the training days from one build.
 
-    Both come from one feature build over all their days, checkpointed to the
-    shared checkpoint folder, so fitting and exporting read it instead of
-    recomputing the features.
+    The build is checkpointed to the shared checkpoint folder, so balancing,
+    fitting and exporting read it instead of recomputing the features.
     """
     if 1 in set(training_offsets):
         raise ValueError("offset 1 is the test day and cannot be a training day")
-    test_day = yesterday()
-    history = build_training_features(spark, data_dir, (1, *training_offsets)).checkpoint(eager=True)
-    is_test = F.col("snapshot_date") == F.lit(test_day).cast("date")
-    test = history.where(is_test)
-    train = dataset.balanced_sample(history.where(~is_test), seed)
-    return train, test
+    return build_training_features(spark, data_dir, (1, *training_offsets)).checkpoint(eager=True)
+
+
+def is_test_day():
+    return F.col("snapshot_date") == F.lit(yesterday()).cast("date")
+
+
+def model_datasets(spark: SparkSession, data_dir: str, training_offsets=TRAINING_OFFSETS,
+                   seed: int = DEFAULT.seed) -> tuple[DataFrame, DataFrame]:
+    """(train, test): balanced training days and the whole test day, unimputed."""
+    history = model_history(spark, data_dir, training_offsets)
+    return dataset.balanced_sample(history.where(~is_test_day()), seed), history.where(is_test_day())
 
 
 def export_model_datasets(spark: SparkSession, data_dir: str, train: DataFrame, test: DataFrame) -> dict:

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from demandlab.operators import dataset, model as dm
 from demandlab.plans.common import DEFAULT, HISTORY_OFFSETS, store
-from demandlab.plans.datasets import export_model_datasets, model_datasets
+from demandlab.plans.datasets import export_model_datasets, is_test_day, model_history
 from demandlab.plans.features import build_scoring_features, build_training_features
 from demandlab.sources.sinks import ResultSink
 
 
+WEIGHT = "weight"
+
+
 @dataclass
 class TrainedModel:
     model: PipelineModel
@@ -32,17 +35,24 @@ def train_demand_model(spark: SparkSession, data_dir: str, kind: str = "forest",
                        export: bool = False) -> TrainedModel:
     """Build the data sets, fit the model on the imputed training days, save it.
 
-    The data sets are checkpointed to the shared checkpoint folder, so
-    fitting (which reads its input several times) does not recompute the
-    feature plan.
+    Training rows are the balanced days; each drawn missing-label row is
+    weighted by the number of rows it stands for, so the model predicts for
+    the unbalanced population it will score. The data sets are checkpointed
+    to the shared checkpoint folder, so fitting (which reads its input
+    several times) does not recompute the feature plan.
     """
-    train, test = model_datasets(spark, data_dir)
-    train = train.checkpoint(eager=True)
+    history = model_history(spark, data_dir)
+    past, test = history.where(~is_test_day()), history.where(is_test_day())
+    train = dataset.balanced_sample(past, DEFAULT.seed).checkpoint(eager=True)
     if export:
         export_model_datasets(spark, data_dir, train, test)
+    weighted = dataset.balance_weights(past, train, WEIGHT)
     fill = dataset.fill_values(dataset.fill_label(train))
-    estimator = dm.forest(DEFAULT.seed) if kind == "forest" else dm.boosted_absolute(DEFAULT.seed)
-    fitted = dm.fit_demand_model(train, fill, estimator)
+    if kind == "forest":
+        estimator = dm.forest(DEFAULT.seed, weight_col=WEIGHT)
+    else:
+        estimator = dm.boosted_absolute(DEFAULT.seed, weight_col=WEIGHT)
+    fitted = dm.fit_demand_model(weighted, fill, estimator)
     path = dm.save_model(fitted, model_path(spark, data_dir, kind))
     return TrainedModel(fitted, fill, train, test, path)
 

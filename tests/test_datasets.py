@@ -112,3 +112,16 @@ def test_split_rejects_a_training_day_equal_to_the_test_day(spark):
     with pytest.raises(ValueError):
         dataset.train_test_split(frame, D1, training_days=[D1, D2])
     assert dataset.train_test_split(frame, D1).collect()[0].split == "test"
+
+
+def test_balance_weights_restore_each_days_missing_label_count(spark):
+    rows = [(D1, s, None) for s in range(10)] + [(D1, 10, 2), (D1, 11, 0), (D1, 12, 1)]
+    rows += [(D2, s, None) for s in range(20, 23)] + [(D2, 30, 4)]
+    population = _features(spark, rows)
+    sample = dataset.balanced_sample(population, seed=5)
+    weighted = dataset.balance_weights(population, sample).collect()
+    assert len(weighted) == sample.count()
+    for day, missing in ((D1, 10), (D2, 3)):
+        drawn = [r for r in weighted if r.snapshot_date == day and r.sales is None]
+        assert sum(r.weight for r in drawn) == pytest.approx(missing)
+        assert all(r.weight == 1.0 for r in weighted if r.snapshot_date == day and r.sales is not None)
