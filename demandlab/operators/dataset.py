@@ -81,7 +81,7 @@ def balanced_sample(features: DataFrame, seed: int, keep_whole=()) -> DataFrame:
     return kept_whole.unionByName(positives).unionByName(drawn)
 
 
-def balance_weights(population: DataFrame, sample: DataFrame, weight: str = "weight") -> DataFrame:
+def balance_weights(population: DataFrame, sample: DataFrame, weight: str = "sample_weight") -> DataFrame:
     """Add inverse-inclusion weights to a balanced sample.
 
     A day's M missing-label rows are represented by the K drawn ones, so each
@@ -89,6 +89,8 @@ def balance_weights(population: DataFrame, sample: DataFrame, weight: str = "wei
     model fitted with these weights learns the population's label mix while
     training only on the balanced rows. The weight table has one row per day.
     """
+    if weight in sample.columns:
+        raise ValueError(f"the sample already has a column named {weight!r}")
     missing = F.sum(F.col(LABEL).isNull().cast("int"))
     m = population.groupBy("snapshot_date").agg(missing.alias("_m"))
     k = sample.groupBy("snapshot_date").agg(missing.alias("_k"))

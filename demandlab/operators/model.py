@@ -6,6 +6,12 @@ values are saved and loaded with the model and scoring data is filled exactly
 like training data. The next stages assemble the predictor vector and run a
 tree ensemble: a random forest (MLlib forests split on variance; there is no
 absolute-error criterion) or gradient-boosted trees with absolute-error loss.
+
+Daily unit sales are mostly zero with a long right tail, and a variance split
+chases the tail. By default the ensemble therefore learns log(1 + units)
+(negative corrections read as 0) and a last stage maps its output back with
+exp(x) - 1, floored at 0. That keeps the forest close to the absolute-error
+fit it stands in for, and the saved model still outputs units.
 """
 
 from __future__ import annotations
@@ -28,6 +34,8 @@ PREDICTORS = [
 ]
 
 LABEL_COLUMN = "label"
+LOG_LABEL_COLUMN = "log_label"
+LOG_PREDICTION_COLUMN = "log_prediction"
 FEATURES_COLUMN = "features"
 FILLED_PREFIX = "filled_"
 
@@ -70,18 +78,26 @@ def boosted_absolute(seed: int, max_iter: int = 40, max_depth: int = 5,
     return boosted.setWeightCol(weight_col) if weight_col else boosted
 
 
-def demand_pipeline(fill: dict, estimator, predictors=PREDICTORS) -> Pipeline:
+def demand_pipeline(fill: dict, estimator, predictors=PREDICTORS, log_target: bool = True) -> Pipeline:
     used = usable_predictors(fill, predictors)
     if not used:
         raise ValueError("no predictor has a value in the training set")
     assembler = VectorAssembler(inputCols=[FILLED_PREFIX + p for p in used],
                                 outputCol=FEATURES_COLUMN, handleInvalid="error")
-    return Pipeline(stages=[fill_stage(fill, used), assembler, estimator])
+    stages = [fill_stage(fill, used), assembler, estimator]
+    if log_target:
+        estimator.setLabelCol(LOG_LABEL_COLUMN).setPredictionCol(LOG_PREDICTION_COLUMN)
+        stages.append(SQLTransformer(statement=f"SELECT *, GREATEST(EXPM1({LOG_PREDICTION_COLUMN}), 0D) "
+                                               f"AS prediction FROM __THIS__"))
+    return Pipeline(stages=stages)
 
 
-def fit_demand_model(train: DataFrame, fill: dict, estimator) -> PipelineModel:
+def fit_demand_model(train: DataFrame, fill: dict, estimator, log_target: bool = True) -> PipelineModel:
     """Fit on (unfilled or filled) training rows; the label NULL reads as 0."""
-    return demand_pipeline(fill, estimator).fit(with_label(train))
+    framed = with_label(train)
+    if log_target:
+        framed = framed.withColumn(LOG_LABEL_COLUMN, F.log1p(F.greatest(F.col(LABEL_COLUMN), F.lit(0.0))))
+    return demand_pipeline(fill, estimator, log_target=log_target).fit(framed)
 
 
 def predict(model: Transformer, frame: DataFrame, keep=("snapshot_date", "sku")) -> DataFrame:

@@ -15,7 +15,8 @@ from demandlab.plans.features import build_scoring_features, build_training_feat
 from demandlab.sources.sinks import ResultSink
 
 
-WEIGHT = "weight"
+# Not "weight": that name is the item weight predictor.
+WEIGHT = "sample_weight"
 
 
 @dataclass

@@ -123,5 +123,11 @@ def test_balance_weights_restore_each_days_missing_label_count(spark):
     assert len(weighted) == sample.count()
     for day, missing in ((D1, 10), (D2, 3)):
         drawn = [r for r in weighted if r.snapshot_date == day and r.sales is None]
-        assert sum(r.weight for r in drawn) == pytest.approx(missing)
-        assert all(r.weight == 1.0 for r in weighted if r.snapshot_date == day and r.sales is not None)
+        assert sum(r.sample_weight for r in drawn) == pytest.approx(missing)
+        assert all(r.sample_weight == 1.0 for r in weighted if r.snapshot_date == day and r.sales is not None)
+
+
+def test_balance_weights_never_overwrite_a_feature(spark):
+    frame = _features(spark, [(D1, 1, None), (D1, 2, 3)]).withColumnRenamed("price", "sample_weight")
+    with pytest.raises(ValueError):
+        dataset.balance_weights(frame, frame)
