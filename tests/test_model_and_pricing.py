@@ -92,3 +92,17 @@ def test_grid_skips_skus_without_price_or_cost(spark):
                                      "sku bigint, web_price double, base_price double")
     grid = pricing.price_grid(features)
     assert grid.select("sku").distinct().collect()[0].sku == 3 and grid.count() == 101
+
+
+def test_forest_on_the_given_tables_beats_the_training_median(spark):
+    from conftest import data_dir
+    from demandlab.plans import modelling
+
+    trained = modelling.train_demand_model(spark, data_dir("sf0.01"), "forest")
+    test = dm.with_label(trained.test)
+    scored = dm.predict(trained.model, test)
+    mae = scored.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
+    median = dm.with_label(trained.train).agg(F.median("label")).first()[0]
+    baseline = test.agg(F.avg(F.abs(F.col("label") - F.lit(median)))).first()[0]
+    assert scored.count() == test.count() > 0
+    assert mae < baseline
