@@ -24,6 +24,8 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandlab.operators import stats
+
 # Predictors in the order the model sees them. sku, snapshot_date, base_price
 # (the unit cost) and the label itself are never predictors.
 PREDICTORS = [
@@ -135,6 +137,28 @@ def sku_mae(scored: DataFrame, label: str = LABEL_COLUMN, prediction: str = "pre
                  F.avg(F.abs(F.col(label) - F.col(prediction))).alias("mae")))
 
 
+def error_baselines(model: Transformer, train: DataFrame, test: DataFrame) -> DataFrame:
+    """Test MAE of a model next to two baselines that need no model.
+
+    One row per method: 'model', 'training_median' (always the exact median
+    of the training labels) and 'last_window' (the previous window's sales,
+    NULL read as 0). A model worth keeping beats both. The median is one
+    distributed statistic; all three errors come from one aggregation over
+    the scored test rows.
+    """
+    median = stats.to_fill_values(stats.exact_medians(with_label(train), [LABEL_COLUMN]), "median")[LABEL_COLUMN]
+    scored = model.transform(with_label(test))
+    label = F.col(LABEL_COLUMN)
+    last_window = F.coalesce(F.col("sales_n").cast("double"), F.lit(0.0))
+    errors = scored.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(label - F.col("prediction"))).alias("model"),
+        F.avg(F.abs(label - F.lit(median))).alias("training_median"),
+        F.avg(F.abs(label - last_window)).alias("last_window"))
+    return (errors.unpivot("n", ["model", "training_median", "last_window"], "method", "mae")
+            .select("method", "n", "mae"))
+
+
 def naive_forecast(frame: DataFrame, source: str = "sales_n") -> DataFrame:
     """Last-window forecast: the previous window's sales, NULL read as 0."""
     return frame.withColumn("prediction", F.coalesce(F.col(source).cast("double"), F.lit(0.0)))

@@ -28,6 +28,19 @@ def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
         "snapshot_date", "sku", "sales", "sales_n", "sales_4n", "web_price")
 
 
+def training_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced training rows with the number of population rows each stands for.
+
+    These are the weights the demand model is fitted with: a day's drawn
+    missing-label rows share that day's missing-label count, other rows weigh 1.
+    The feature history is checkpointed because both the sample and the
+    per-day counts read it.
+    """
+    history = build_training_features(spark, data_dir, TRAINING_OFFSETS).checkpoint(eager=True)
+    sample = dataset.balanced_sample(history, DEFAULT.seed)
+    return dataset.balance_weights(history, sample).select("snapshot_date", "sku", "sales", "sample_weight")
+
+
 def approx_balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     history = build_training_features(spark, data_dir, TRAINING_OFFSETS)
     return (dataset.approx_balanced_sample(history, DEFAULT.seed, keep_whole=[yesterday()])

@@ -33,6 +33,13 @@ BALANCED_SAMPLE_SQL = f"""{with_features(TRAINING)},
 {BALANCED_ROWS}
 SELECT snapshot_date, sku, sales, sales_n, sales_4n, web_price FROM balanced"""
 
+TRAINING_WEIGHTS_SQL = f"""{with_features(TRAINING)},
+{BALANCED_ROWS},
+drawn AS (SELECT snapshot_date, count(*) AS k FROM balanced WHERE sales IS NULL GROUP BY snapshot_date)
+SELECT b.snapshot_date, b.sku, b.sales,
+       CASE WHEN b.sales IS NULL THEN CAST(c.m AS DOUBLE) / d.k ELSE 1.0 END AS sample_weight
+FROM balanced b JOIN counts c USING (snapshot_date) LEFT JOIN drawn d USING (snapshot_date)"""
+
 LABEL_FILL_SQL = f"{with_features()}\nSELECT snapshot_date, sku, coalesce(sales, 0) AS sales FROM features"
 
 COLUMN_MEDIANS_SQL = with_features() + "\n" + "\nUNION ALL\n".join(

@@ -95,6 +95,12 @@ def demand_model_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame
     return dm.segment_mae(_test_predictions(trained))
 
 
+def model_error_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-day MAE of the saved forest next to the training-median and last-window baselines."""
+    trained = train_demand_model(spark, data_dir, "forest")
+    return dm.error_baselines(trained.model, trained.train, trained.test)
+
+
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = train_demand_model(spark, data_dir, "forest")
     loaded = dm.load_model(trained.path)

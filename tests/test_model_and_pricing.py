@@ -106,3 +106,33 @@ def test_forest_on_the_given_tables_beats_the_training_median(spark):
     baseline = test.agg(F.avg(F.abs(F.col("label") - F.lit(median)))).first()[0]
     assert scored.count() == test.count() > 0
     assert mae < baseline
+
+
+def test_error_baselines_match_a_brute_force_computation(spark):
+    import statistics
+
+    def frame(rows):
+        data = []
+        for sku, sales, sales_n, price in rows:
+            row = {f.name: None for f in FEATURE_SCHEMA.fields}
+            row.update(snapshot_date=DAY, sku=sku, sales=sales, sales_n=sales_n, web_price=price)
+            data.append(tuple(row[f.name] for f in FEATURE_SCHEMA.fields))
+        return spark.createDataFrame(data, FEATURE_SCHEMA)
+
+    train = frame([(1, 3, 1, 10.0), (2, None, 0, 12.0), (3, 1, None, 9.0), (4, 8, 2, 20.0)])
+    test = frame([(1, None, 2, 10.0), (2, 4, None, 11.0), (3, 0, 1, 15.0), (5, -1, 3, 8.0)])
+    # A stand-in model: demand is a tenth of the price.
+    model = SQLTransformer(statement="SELECT *, web_price / 10 AS prediction FROM __THIS__")
+    got = {r.method: (r.n, r.mae) for r in dm.error_baselines(model, train, test).collect()}
+
+    median = statistics.median([3, 0, 1, 8])
+    labels = [0, 4, 0, -1]
+    expected = {
+        "model": sum(abs(y - p / 10) for y, p in zip(labels, [10.0, 11.0, 15.0, 8.0])) / 4,
+        "training_median": sum(abs(y - median) for y in labels) / 4,
+        "last_window": sum(abs(y - w) for y, w in zip(labels, [2, 0, 1, 3])) / 4,
+    }
+    assert set(got) == set(expected)
+    for method, mae in expected.items():
+        assert got[method][0] == 4
+        assert abs(got[method][1] - mae) < 1e-9
