@@ -22,7 +22,12 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, job):
 
 
 def test_day_filters_reach_the_scans(spark):
-    plan = _plan(features.build_training_features(spark, data_dir("sf0.001")))
+    # Print whole filter lists; by default the plan text cuts them at 100 characters.
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = _plan(features.build_training_features(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "EqualTo(action_type_id,52000000011), GreaterThanOrEqual(event_ts,2026-12-26T00:00), " \
            "LessThanOrEqual(event_ts,2027-01-01T00:00)" in plan
     assert "LessThanOrEqual(moment,2026-12-31T00:00)" in plan
