@@ -35,6 +35,17 @@ def scoring_items(tables: Inputs) -> DataFrame:
                              tables.product_types())
 
 
+def materialized(frame: DataFrame) -> DataFrame:
+    """The frame written once to the shared checkpoint folder and read back.
+
+    For inputs of operators that make several passes (balancing, exact
+    medians, imputation): each pass then reads the stored rows instead of
+    re-running the feature plan and its scans of the raw tables, and the
+    cut lineage means a lost executor recomputes nothing upstream.
+    """
+    return frame.checkpoint(eager=True)
+
+
 def yesterday(cfg: RunConfig = DEFAULT) -> dt.date:
     return cfg.snapshot(1)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.operators import dataset, stats
-from demandlab.plans.common import DEFAULT, HISTORY_OFFSETS, TRAINING_OFFSETS, store, yesterday
+from demandlab.plans.common import DEFAULT, HISTORY_OFFSETS, TRAINING_OFFSETS, materialized, store, yesterday
 from demandlab.plans.features import build_training_features, training_universe
 from demandlab.sources.schemas import FEATURE_NAMES, FEATURE_SCHEMA
 from demandlab.sources.sinks import export_csv, read_csv
@@ -19,7 +19,7 @@ def label_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_training_days(spark: SparkSession, data_dir: str, offsets=TRAINING_OFFSETS,
                            seed: int = DEFAULT.seed) -> DataFrame:
-    history = build_training_features(spark, data_dir, offsets)
+    history = materialized(build_training_features(spark, data_dir, offsets))
     return dataset.balanced_sample(history, seed, keep_whole=[yesterday()])
 
 
@@ -33,16 +33,16 @@ def training_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
     These are the weights the demand model is fitted with: a day's drawn
     missing-label rows share that day's missing-label count, other rows weigh 1.
-    The feature history is checkpointed because both the sample and the
+    The feature history is materialized because both the sample and the
     per-day counts read it.
     """
-    history = build_training_features(spark, data_dir, TRAINING_OFFSETS).checkpoint(eager=True)
+    history = materialized(build_training_features(spark, data_dir, TRAINING_OFFSETS))
     sample = dataset.balanced_sample(history, DEFAULT.seed)
     return dataset.balance_weights(history, sample).select("snapshot_date", "sku", "sales", "sample_weight")
 
 
 def approx_balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = build_training_features(spark, data_dir, TRAINING_OFFSETS)
+    history = materialized(build_training_features(spark, data_dir, TRAINING_OFFSETS))
     return (dataset.approx_balanced_sample(history, DEFAULT.seed, keep_whole=[yesterday()])
             .select("snapshot_date", "sku", "sales"))
 
@@ -52,7 +52,7 @@ def label_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    frame = build_training_features(spark, data_dir)
+    frame = materialized(build_training_features(spark, data_dir))
     return stats.exact_medians(frame, stats.numeric_columns(frame)).select("column_name", "median")
 
 
@@ -67,7 +67,7 @@ def column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    filled, _ = dataset.impute(build_training_features(spark, data_dir))
+    filled, _ = dataset.impute(materialized(build_training_features(spark, data_dir)))
     return filled.select("snapshot_date", "sku", "sales", "sales_n", "sales_4n", "web_price", "weight",
                          "competitor_qty", "views_qty", "cart_qty")
 
@@ -85,7 +85,7 @@ def model_history(spark: SparkSession, data_dir: str, training_offsets=TRAINING_
     """
     if 1 in set(training_offsets):
         raise ValueError("offset 1 is the test day and cannot be a training day")
-    return build_training_features(spark, data_dir, (1, *training_offsets)).checkpoint(eager=True)
+    return materialized(build_training_features(spark, data_dir, (1, *training_offsets)))
 
 
 def is_test_day():

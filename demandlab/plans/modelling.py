@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.operators import dataset, model as dm
-from demandlab.plans.common import DEFAULT, HISTORY_OFFSETS, store
+from demandlab.plans.common import DEFAULT, HISTORY_OFFSETS, materialized, store
 from demandlab.plans.datasets import export_model_datasets, is_test_day, model_history
 from demandlab.plans.features import build_scoring_features, build_training_features
 from demandlab.sources.sinks import ResultSink
@@ -44,7 +44,7 @@ def train_demand_model(spark: SparkSession, data_dir: str, kind: str = "forest",
     """
     history = model_history(spark, data_dir)
     past, test = history.where(~is_test_day()), history.where(is_test_day())
-    train = dataset.balanced_sample(past, DEFAULT.seed).checkpoint(eager=True)
+    train = materialized(dataset.balanced_sample(past, DEFAULT.seed))
     if export:
         export_model_datasets(spark, data_dir, train, test)
     weighted = dataset.balance_weights(past, train, WEIGHT)
@@ -75,7 +75,7 @@ def _test_predictions(trained: TrainedModel, model: PipelineModel | None = None)
 
 
 def model_input_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    filled, _ = dataset.impute(build_training_features(spark, data_dir))
+    filled, _ = dataset.impute(materialized(build_training_features(spark, data_dir)))
     framed = dm.with_label(filled)
     present = framed.agg(*[F.count(c).alias(c) for c in dm.PREDICTORS]).first()
     count = sum(1 for c in dm.PREDICTORS if present[c] > 0)
