@@ -80,13 +80,20 @@ def feature_table(inputs: Inputs, items: DataFrame, days: list[dt.date], cfg: Ru
         skus = skus.join(item_size(items), "sku", "left")
     if "category_peers" in chosen:
         skus = skus.join(category_peer_feature(inputs.nav_categories(), items), "sku", "left")
+    static_prices = "price" in chosen and len(days) == 1
+    if static_prices:
+        # For one day the prices are static per SKU, and that block's day is a
+        # constant the optimizer drops from the join keys. Joining it here, on
+        # sku before the fan-out, keeps the wide rows from being re-partitioned
+        # on sku alone and then back on (snapshot_date, sku).
+        skus = skus.join(price_as_of(inputs.price_changes(), items, days).drop("snapshot_date"), "sku", "left")
     frame = skus.withColumn("snapshot_date", F.explode(date_array(days)))
 
     wanted_sales = [c for b in ("sales", "trailing_sales") if b in chosen for c in BLOCK_COLUMNS[b]]
     if wanted_sales:
         sums = sales_windows(inputs.order_events(), items, days, cfg.n, cfg.sale_code)
         frame = frame.join(sums.select(*KEYS, *wanted_sales), KEYS, "left")
-    if "price" in chosen:
+    if "price" in chosen and not static_prices:
         frame = frame.join(price_as_of(inputs.price_changes(), items, days), KEYS, "left")
     if "competitor" in chosen:
         frame = frame.join(competitor_stats(inputs.competitor_quotes(), items, days), KEYS, "left")
