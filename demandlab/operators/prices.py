@@ -85,8 +85,14 @@ def price_as_of(price_changes: DataFrame, items: DataFrame, days: list[dt.date])
     keys = items.where(F.col("item_id").isNotNull()).select("item_id", "sku")
     effect = prices_in_effect(price_changes, days)
     joined = effect.join(keys, "item_id", "inner")
-    picked = (joined.groupBy("snapshot_date", "sku")
-              .agg(F.min_by(F.struct(*[F.col(c) for c in PRICE_COLUMNS]), F.col("item_id")).alias("p")))
+    smallest_item = F.min_by(F.struct(*[F.col(c) for c in PRICE_COLUMNS]), F.col("item_id")).alias("p")
+    if len(set(days)) == 1:
+        # One day: group on sku alone and attach the day afterwards, so the
+        # block comes out partitioned by sku, the key it is joined on.
+        picked = joined.groupBy("sku").agg(smallest_item).select(
+            F.lit(min(days)).cast("date").alias("snapshot_date"), "sku", "p")
+    else:
+        picked = joined.groupBy("snapshot_date", "sku").agg(smallest_item)
     return _as_double(picked.select("snapshot_date", "sku", "p.*"))
 
 
