@@ -12,6 +12,7 @@ from demandlab.operators import dataset, model as dm
 from demandlab.plans.common import DEFAULT, HISTORY_OFFSETS, materialized, store
 from demandlab.plans.datasets import export_model_datasets, is_test_day, model_history
 from demandlab.plans.features import build_scoring_features, build_training_features
+from demandlab.session import path_exists
 from demandlab.sources.sinks import ResultSink
 
 
@@ -61,12 +62,9 @@ def train_demand_model(spark: SparkSession, data_dir: str, kind: str = "forest",
 def saved_or_trained_model(spark: SparkSession, data_dir: str, kind: str = "forest") -> PipelineModel:
     """The model saved under the run date, fitting and saving it first if absent."""
     path = model_path(spark, data_dir, kind)
-    try:
+    # A complete save ends with the pipeline's metadata; a partial one is refitted.
+    if path_exists(spark, path + "/metadata"):
         return dm.load_model(path)
-    except Exception as missing:
-        if "Path does not exist" not in str(missing) and "PATH_NOT_FOUND" not in str(missing) \
-                and "does not exist" not in str(missing):
-            raise
     return dm.load_model(train_demand_model(spark, data_dir, kind).path)
 
 
