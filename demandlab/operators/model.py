@@ -63,7 +63,7 @@ def fill_stage(fill: dict, predictors: list[str]) -> SQLTransformer:
     return SQLTransformer(statement="SELECT *, " + ", ".join(parts) + " FROM __THIS__")
 
 
-def forest(seed: int, num_trees: int = 50, max_depth: int = 10,
+def forest(seed: int, num_trees: int = 100, max_depth: int = 8,
            weight_col: str | None = None) -> RandomForestRegressor:
     """Random forest on variance (MLlib forests have no absolute-error criterion)."""
     forest_ = RandomForestRegressor(featuresCol=FEATURES_COLUMN, labelCol=LABEL_COLUMN, seed=seed,
