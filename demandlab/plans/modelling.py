@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from demandlab.operators import dataset, model as dm
 from demandlab.plans.common import DEFAULT, HISTORY_OFFSETS, materialized, store
 from demandlab.plans.datasets import export_model_datasets, is_test_day, model_history
 from demandlab.plans.features import build_scoring_features, build_training_features
 from demandlab.session import path_exists
-from demandlab.sources.sinks import ResultSink
+from demandlab.sources.sinks import ResultSink, read_days, write_days
 
 
 # Not "weight": that name is the item weight predictor.
@@ -99,6 +100,29 @@ def model_error_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dm.error_baselines(trained.model, trained.train, trained.test)
 
 
+ERROR_HISTORY_SCHEMA = T.StructType([
+    T.StructField("method", T.StringType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("mae", T.DoubleType()),
+    T.StructField("run_date", T.DateType()),
+])
+
+
+def model_error_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model and baseline test errors of every run, kept by run date.
+
+    The table is partitioned by run date and each run replaces only its own
+    partition, so re-running a day never duplicates its rows and earlier runs
+    stay as they were; reading it back shows how the model drifts against the
+    two baselines over time.
+    """
+    errors = model_error_baselines(spark, data_dir).withColumn(
+        "run_date", F.lit(DEFAULT.run_date).cast("date"))
+    path = store(spark, data_dir, "results", "model_error_history")
+    write_days(errors, path, "run_date")
+    return read_days(spark, path, ERROR_HISTORY_SCHEMA).select("run_date", "method", "n", "mae")
+
+
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = train_demand_model(spark, data_dir, "forest")
     loaded = dm.load_model(trained.path)

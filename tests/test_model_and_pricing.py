@@ -136,3 +136,15 @@ def test_error_baselines_match_a_brute_force_computation(spark):
     for method, mae in expected.items():
         assert got[method][0] == 4
         assert abs(got[method][1] - mae) < 1e-9
+
+
+def test_error_history_keeps_one_set_of_rows_per_run_date(spark):
+    from conftest import data_dir
+    from demandlab.plans import modelling
+
+    first = modelling.model_error_history(spark, data_dir("sf0.001")).collect()
+    again = modelling.model_error_history(spark, data_dir("sf0.001")).collect()
+    for rows in (first, again):
+        assert sorted(r.method for r in rows) == ["last_window", "model", "training_median"]
+        assert {r.run_date for r in rows} == {modelling.DEFAULT.run_date}
+        assert all(r.n > 0 and r.mae >= 0 for r in rows)
