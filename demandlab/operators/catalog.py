@@ -17,8 +17,8 @@ def item_size(items: DataFrame) -> DataFrame:
 
 
 def universe_skus(items: DataFrame) -> DataFrame:
-    """Distinct SKUs that have at least one catalogue item."""
-    return items.where(F.col("item_id").isNotNull()).select("sku").distinct()
+    """Distinct SKUs of the universe, whether or not the catalogue knows them."""
+    return items.select("sku").distinct()
 
 
 def category_members(nav_categories: DataFrame, items: DataFrame) -> DataFrame:
@@ -37,8 +37,8 @@ def category_peers(nav_categories: DataFrame, items: DataFrame) -> DataFrame:
     """Each universe SKU's categories with the category's universe SKU count.
 
     The count per category is one row per category, so joining it back to the
-    memberships multiplies nothing; a hot category is split by adaptive skew
-    handling when the join is shuffled.
+    memberships multiplies nothing. Memberships are cut down to the universe's
+    SKUs first, so a category has at most one row per SKU.
     """
     members = category_members(nav_categories, items)
     counts = members.groupBy("category_id").agg(F.count(F.lit(1)).alias("peer_qty"))
@@ -46,6 +46,7 @@ def category_peers(nav_categories: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def category_peer_feature(nav_categories: DataFrame, items: DataFrame) -> DataFrame:
-    """The largest peer count over a SKU's categories."""
-    return (category_peers(nav_categories, items)
+    """The largest peer count over a SKU's categories, for SKUs that the catalogue knows."""
+    known = items.where(F.col("item_id").isNotNull()).select("sku").distinct()
+    return (category_peers(nav_categories, items).join(known, "sku", "left_semi")
             .groupBy("sku").agg(F.max("peer_qty").alias("category_peer_qty")))

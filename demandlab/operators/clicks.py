@@ -55,16 +55,17 @@ def cart_events(site_events: DataFrame) -> DataFrame:
 
 def click_counts(cleaned: DataFrame) -> DataFrame:
     """Group cleaned, deduplicated events into the clickstream block."""
-    is_cart = F.col("action_type").isin(*CART_ACTIONS)
     return (cleaned.groupBy("event_date", "sku")
             .agg(F.count("page_view_id").alias("views_qty"),
-                 F.sum(F.when(is_cart, F.lit(1))).cast("bigint").alias("cart_qty")))
+                 F.sum(F.when(F.col("is_cart"), F.lit(1))).cast("bigint").alias("cart_qty")))
 
 
 def click_features(site_events: DataFrame, days: list[dt.date] | None = None) -> DataFrame:
     """(event_date, sku) -> views_qty, cart_qty for the given dates (default all)."""
     cleaned = clean_click_keys(events_on(site_events, days))
-    return click_counts(distinct_events(cleaned))
+    # Copies are dropped on fixed-width columns only, which Spark hashes instead of sorting.
+    marked = cleaned.withColumn("is_cart", F.col("action_type").isin(*CART_ACTIONS)).drop("action_type")
+    return click_counts(distinct_events(marked))
 
 
 def views_per_sku(site_events: DataFrame, day: dt.date) -> DataFrame:

@@ -2,8 +2,7 @@
 
 The clean table holds one row per event id, partitioned by event date.
 Loading merges by event id: a batch's rows are anti-joined with the stored
-ids of the dates the batch touches (the join on the partition column lets
-Spark prune every other date) and only new events are appended, so reloading
+ids of the dates the batch touches (no other date is read) and only new events are appended, so reloading
 the same input, or a superset of it, never stores an event twice. Rows with
 a NULL quantity go to a quarantine table with a reason instead.
 
@@ -18,10 +17,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from demandlab.functions.time import at_midnight
 from demandlab.operators.sales import distinct_events
+from demandlab.session import path_exists
 
 CLEAN_COLUMNS = ["event_id", "item_id", "event_ts", "event_date", "action_type_id", "qty", "loaded_at"]
 
@@ -35,24 +34,16 @@ def split_order_events(order_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, rejected
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def merge_by_event_id(spark: SparkSession, batch: DataFrame, path: str,
                       partition_column: str = "event_date") -> None:
     """Append the batch's events whose id is not stored yet.
 
-    The stored ids are read through the partition column, so only the dates
-    present in the batch are scanned.
+    Only the stored dates that the batch has events of are read.
     """
-    stored = _stored(spark, path)
     new = batch
-    if stored is not None:
-        seen = stored.select(partition_column, "event_id")
+    if path_exists(spark, path):
+        days = [row[0] for row in batch.select(partition_column).distinct().collect()]
+        seen = spark.read.parquet(path).where(F.col(partition_column).isin(days)).select(partition_column, "event_id")
         new = batch.join(seen, [partition_column, "event_id"], "left_anti")
     new.write.mode("append").partitionBy(partition_column).parquet(path)
 

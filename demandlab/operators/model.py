@@ -21,10 +21,11 @@ import math
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.operators import stats
+from demandlab.session import mark_complete
 
 # Predictors in the order the model sees them. sku, snapshot_date, base_price
 # (the unit cost) and the label itself are never predictors.
@@ -94,9 +95,15 @@ def demand_pipeline(fill: dict, estimator, predictors=PREDICTORS, log_target: bo
     return Pipeline(stages=stages)
 
 
-def fit_demand_model(train: DataFrame, fill: dict, estimator, log_target: bool = True) -> PipelineModel:
-    """Fit on (unfilled or filled) training rows; the label NULL reads as 0."""
-    framed = with_label(train)
+def fit_demand_model(train: DataFrame, fill: dict, estimator, log_target: bool = True,
+                     partitions: int = 8) -> PipelineModel:
+    """Fit on (unfilled or filled) training rows; the label NULL reads as 0.
+
+    Bags of rows are drawn by a row's place in its partition, so rows are first
+    dealt into a fixed number of partitions by key and put in order there.
+    """
+    keys = ["snapshot_date", "sku"]
+    framed = with_label(train).repartition(partitions, *keys).sortWithinPartitions(*keys)
     if log_target:
         framed = framed.withColumn(LOG_LABEL_COLUMN, F.log1p(F.greatest(F.col(LABEL_COLUMN), F.lit(0.0))))
     return demand_pipeline(fill, estimator, log_target=log_target).fit(framed)
@@ -111,7 +118,9 @@ def predict(model: Transformer, frame: DataFrame, keep=("snapshot_date", "sku"))
 
 
 def save_model(model: PipelineModel, path: str) -> str:
+    """Save the model, replacing one of the same path; a save that was cut short counts as none."""
     model.write().overwrite().save(path)
+    mark_complete(SparkSession.active(), path)
     return path
 
 

@@ -3,7 +3,7 @@
 A refresh rebuilds a set of snapshot days in one plan and replaces exactly
 their partitions (dynamic partition overwrite), so a day never holds rows of
 two runs and other days are untouched. After the data commit, the build log
-records each rebuilt day with the run's build time; a stop before that point
+records each rebuilt day with the build time and the newest load it had read; a stop before that point
 only means the next run rebuilds the same days again, with the same result.
 """
 
@@ -14,11 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from demandlab.config import RunConfig
 from demandlab.operators.assembly import feature_table
 from demandlab.operators.ingest import late_sale_days
+from demandlab.session import path_exists
 from demandlab.sources.schemas import FEATURE_SCHEMA
 from demandlab.sources.sinks import read_days, write_days
 from demandlab.sources.tables import Inputs
@@ -27,23 +27,25 @@ BUILD_LOG_SCHEMA = T.StructType([
     T.StructField("snapshot_date", T.DateType()),
     T.StructField("built_at", T.TimestampNTZType()),
     T.StructField("run_date", T.DateType()),
+    T.StructField("loaded_through", T.TimestampNTZType()),
 ])
 
 
 def read_build_log(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(BUILD_LOG_SCHEMA).parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.schema(BUILD_LOG_SCHEMA).parquet(path) if path_exists(spark, path) else None
 
 
 def days_to_refresh(spark: SparkSession, tables: Inputs, cfg: RunConfig, log_path: str,
                     span: tuple[dt.date, dt.date]) -> list[dt.date]:
-    """Yesterday plus every earlier day with sale events loaded after its build."""
-    late = late_sale_days(tables.order_events(), cfg.sale_code, cfg.n, span[0],
-                          min(span[1], cfg.snapshot(2)), read_build_log(spark, log_path))
+    """Yesterday, the days of runs missed since the last one, and days that gained sale events after their build."""
+    log = read_build_log(spark, log_path)
+    read = None if log is None else log.select("snapshot_date", F.col("loaded_through").alias("built_at"))
+    late = late_sale_days(tables.order_events(), cfg.sale_code, cfg.n, span[0], min(span[1], cfg.snapshot(2)), read)
     days = {r["snapshot_date"] for r in late.select("snapshot_date").collect()}
     days.add(cfg.snapshot(1))
+    last = log.where(F.col("run_date") < F.lit(cfg.run_date)).agg(F.max("run_date")).first()[0] if log is not None else None
+    if last:
+        days |= {last + dt.timedelta(days=k) for k in range((cfg.run_date - last).days)}
     return sorted(days)
 
 
@@ -51,10 +53,12 @@ def refresh(spark: SparkSession, tables: Inputs, items: DataFrame, cfg: RunConfi
             history_path: str, log_path: str, days: list[dt.date],
             build_time: dt.datetime | None = None) -> DataFrame:
     """Rebuild ``days`` into the history, log them, and return the stored history."""
-    built_at = build_time or dt.datetime.combine(cfg.run_date, dt.time(6, 0))
+    # Taken before the build: what is loaded while it runs counts as late.
+    built_at = build_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    loaded_through = tables.order_events().agg(F.max("loaded_at")).first()[0]
     frame = feature_table(tables, items, days, cfg)
     write_days(frame, history_path)
-    log = spark.createDataFrame([(d, built_at, cfg.run_date) for d in days], BUILD_LOG_SCHEMA)
+    log = spark.createDataFrame([(d, built_at, cfg.run_date, loaded_through) for d in days], BUILD_LOG_SCHEMA)
     log.write.mode("append").parquet(log_path)
     return read_days(spark, history_path, FEATURE_SCHEMA).select(*[f.name for f in FEATURE_SCHEMA.fields])
 

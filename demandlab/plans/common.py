@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.config import RunConfig
 from demandlab.operators import universe as uni
-from demandlab.session import shared_path
+from demandlab.session import content_version, path_exists, shared_path
+from demandlab.sources.schemas import TABLES
 from demandlab.sources.tables import Inputs
 
 DEFAULT = RunConfig()
@@ -58,3 +59,14 @@ def store(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return shared_path(spark, "demandlab", tag, *parts)
+
+
+def input_version(spark: SparkSession, data_dir: str) -> str:
+    """A short digest that changes when an input table is replaced or grows.
+
+    Models and results that are kept from session to session are stored under
+    it, so new data under an old path never meets what was made from the old.
+    """
+    tables = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in sorted(TABLES)]
+    found = [content_version(spark, path) for path in tables if path_exists(spark, path)]
+    return hashlib.sha1(" ".join(found).encode()).hexdigest()[:12]

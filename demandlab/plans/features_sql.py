@@ -122,11 +122,12 @@ def fact_ctes() -> list[str]:
   WHERE rk = 1)""",
         """members AS (
   SELECT DISTINCT n.sku, n.category_id FROM nav_categories n
-  WHERE n.sku IN (SELECT sku FROM items WHERE item_id IS NOT NULL))""",
+  WHERE n.sku IN (SELECT sku FROM items))""",
         """cat_counts AS (SELECT category_id, count(*) AS peer_qty FROM members GROUP BY category_id)""",
         """peers AS (SELECT m.sku, m.category_id, c.peer_qty FROM members m JOIN cat_counts c
           ON c.category_id = m.category_id)""",
-        """peer_feature AS (SELECT sku, max(peer_qty) AS category_peer_qty FROM peers GROUP BY sku)""",
+        """peer_feature AS (SELECT sku, max(peer_qty) AS category_peer_qty FROM peers
+          WHERE sku IN (SELECT sku FROM items WHERE item_id IS NOT NULL) GROUP BY sku)""",
         CLICK_KEYS,
         CLICKS,
     ]

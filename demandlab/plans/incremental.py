@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandlab.config import RunConfig
 from demandlab.operators import ingest, refresh
 from demandlab.plans.common import DEFAULT, inputs, store, training_items
 
 
-def order_events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_events_ingest(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Load the order log into the clean event table (merge by event id)."""
     clean = store(spark, data_dir, "order_events_clean")
     quarantine = store(spark, data_dir, "order_events_rejected")
@@ -16,17 +17,17 @@ def order_events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(clean).select(*ingest.CLEAN_COLUMNS)
 
 
-def late_event_recompute_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_event_recompute_days(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     events = inputs(spark, data_dir).order_events()
     first, last = ingest.event_date_span(events)
-    return ingest.late_sale_days(events, DEFAULT.sale_code, DEFAULT.n, first, last)
+    return ingest.late_sale_days(events, cfg.sale_code, cfg.n, first, last)
 
 
-def daily_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_feature_refresh(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Rebuild yesterday and every stale day into the stored feature history."""
     tables = inputs(spark, data_dir)
     history = store(spark, data_dir, "refreshed_history")
     log = store(spark, data_dir, "refreshed_history_builds")
     span = ingest.event_date_span(tables.order_events())
-    days = refresh.days_to_refresh(spark, tables, DEFAULT, log, span)
-    return refresh.refresh(spark, tables, training_items(tables), DEFAULT, history, log, days)
+    days = refresh.days_to_refresh(spark, tables, cfg, log, span)
+    return refresh.refresh(spark, tables, training_items(tables), cfg, history, log, days)

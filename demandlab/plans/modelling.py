@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from demandlab.config import RunConfig
 from demandlab.operators import dataset, model as dm
-from demandlab.plans.common import DEFAULT, HISTORY_OFFSETS, materialized, store
+from demandlab.plans.common import DEFAULT, HISTORY_OFFSETS, input_version, materialized, store
 from demandlab.plans.datasets import export_model_datasets, is_test_day, model_history
 from demandlab.plans.features import build_scoring_features, build_training_features
-from demandlab.session import path_exists
+from demandlab.session import is_complete
 from demandlab.sources.sinks import ResultSink, read_days, write_days
 
 
@@ -30,12 +31,13 @@ class TrainedModel:
     path: str
 
 
-def model_path(spark: SparkSession, data_dir: str, kind: str = "forest") -> str:
-    return store(spark, data_dir, "models", DEFAULT.run_date.isoformat(), f"demand_{kind}")
+def model_path(spark: SparkSession, data_dir: str, kind: str = "forest", cfg: RunConfig = DEFAULT) -> str:
+    return store(spark, data_dir, "models", cfg.run_date.isoformat(),
+                 input_version(spark, data_dir), f"demand_{kind}")
 
 
 def train_demand_model(spark: SparkSession, data_dir: str, kind: str = "forest",
-                       export: bool = False) -> TrainedModel:
+                       export: bool = False, cfg: RunConfig = DEFAULT) -> TrainedModel:
     """Build the data sets, fit the model on the imputed training days, save it.
 
     Training rows are the balanced days; each drawn missing-label row is
@@ -44,59 +46,63 @@ def train_demand_model(spark: SparkSession, data_dir: str, kind: str = "forest",
     to the shared checkpoint folder, so fitting (which reads its input
     several times) does not recompute the feature plan.
     """
-    history = model_history(spark, data_dir)
-    past, test = history.where(~is_test_day()), history.where(is_test_day())
-    train = materialized(dataset.balanced_sample(past, DEFAULT.seed))
+    history = model_history(spark, data_dir, cfg=cfg)
+    past, test = history.where(~is_test_day(cfg)), history.where(is_test_day(cfg))
+    train = materialized(dataset.balanced_sample(past, cfg.seed))
     if export:
-        export_model_datasets(spark, data_dir, train, test)
+        export_model_datasets(spark, data_dir, train, test, cfg=cfg)
     weighted = dataset.balance_weights(past, train, WEIGHT)
     fill = dataset.fill_values(dataset.fill_label(train))
     if kind == "forest":
-        estimator = dm.forest(DEFAULT.seed, weight_col=WEIGHT)
+        estimator = dm.forest(cfg.seed, weight_col=WEIGHT)
     else:
-        estimator = dm.boosted_absolute(DEFAULT.seed, weight_col=WEIGHT)
-    fitted = dm.fit_demand_model(weighted, fill, estimator)
-    path = dm.save_model(fitted, model_path(spark, data_dir, kind))
+        estimator = dm.boosted_absolute(cfg.seed, weight_col=WEIGHT)
+    fitted = dm.fit_demand_model(weighted, fill, estimator, partitions=cfg.fit_partitions)
+    path = dm.save_model(fitted, model_path(spark, data_dir, kind, cfg=cfg))
     return TrainedModel(fitted, fill, train, test, path)
 
 
-def saved_or_trained_model(spark: SparkSession, data_dir: str, kind: str = "forest") -> PipelineModel:
+def result_sink(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> ResultSink:
+    """The result tables of a run date, made from the tables as they are now."""
+    return ResultSink(store(spark, data_dir, "results", cfg.run_date.isoformat(), input_version(spark, data_dir)))
+
+
+def saved_or_trained_model(spark: SparkSession, data_dir: str, kind: str = "forest", cfg: RunConfig = DEFAULT) -> PipelineModel:
     """The model saved under the run date, fitting and saving it first if absent."""
-    path = model_path(spark, data_dir, kind)
-    # A complete save ends with the pipeline's metadata; a partial one is refitted.
-    if path_exists(spark, path + "/metadata"):
+    path = model_path(spark, data_dir, kind, cfg=cfg)
+    if is_complete(spark, path):
         return dm.load_model(path)
-    return dm.load_model(train_demand_model(spark, data_dir, kind).path)
+    return dm.load_model(train_demand_model(spark, data_dir, kind, cfg=cfg).path)
 
 
 def _test_predictions(trained: TrainedModel, model: PipelineModel | None = None) -> DataFrame:
     return dm.predict(model or trained.model, dm.with_label(trained.test))
 
 
-def model_input_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    filled, _ = dataset.impute(materialized(build_training_features(spark, data_dir)))
+def model_input_frame(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    filled, _ = dataset.impute(materialized(build_training_features(spark, data_dir, cfg=cfg)))
     framed = dm.with_label(filled)
     present = framed.agg(*[F.count(c).alias(c) for c in dm.PREDICTORS]).first()
     count = sum(1 for c in dm.PREDICTORS if present[c] > 0)
     return framed.select("snapshot_date", "sku", "label", F.lit(count).cast("int").alias("predictor_count"))
 
 
-def forest_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _test_predictions(train_demand_model(spark, data_dir, "forest"))
+def forest_training(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return _test_predictions(train_demand_model(spark, data_dir, "forest", cfg=cfg))
 
 
-def gbt_absolute_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _test_predictions(train_demand_model(spark, data_dir, "gbt"))
+def gbt_absolute_training(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    return _test_predictions(train_demand_model(spark, data_dir, "gbt", cfg=cfg))
 
 
-def demand_model_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    trained = train_demand_model(spark, data_dir, "forest", export=True)
+def demand_model_train_evaluate(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    trained = train_demand_model(spark, data_dir, "forest", export=True, cfg=cfg)
     return dm.segment_mae(_test_predictions(trained))
 
 
-def model_error_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_error_baselines(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Test-day MAE of the saved forest next to the training-median and last-window baselines."""
-    trained = train_demand_model(spark, data_dir, "forest")
+    trained = train_demand_model(spark, data_dir, "forest", cfg=cfg)
     return dm.error_baselines(trained.model, trained.train, trained.test)
 
 
@@ -108,7 +114,7 @@ ERROR_HISTORY_SCHEMA = T.StructType([
 ])
 
 
-def model_error_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_error_history(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Model and baseline test errors of every run, kept by run date.
 
     The table is partitioned by run date and each run replaces only its own
@@ -116,15 +122,15 @@ def model_error_history(spark: SparkSession, data_dir: str) -> DataFrame:
     stay as they were; reading it back shows how the model drifts against the
     two baselines over time.
     """
-    errors = model_error_baselines(spark, data_dir).withColumn(
-        "run_date", F.lit(DEFAULT.run_date).cast("date"))
+    errors = model_error_baselines(spark, data_dir, cfg=cfg).withColumn(
+        "run_date", F.lit(cfg.run_date).cast("date"))
     path = store(spark, data_dir, "results", "model_error_history")
     write_days(errors, path, "run_date")
     return read_days(spark, path, ERROR_HISTORY_SCHEMA).select("run_date", "method", "n", "mae")
 
 
-def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    trained = train_demand_model(spark, data_dir, "forest")
+def model_save_reload(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    trained = train_demand_model(spark, data_dir, "forest", cfg=cfg)
     loaded = dm.load_model(trained.path)
     before = _test_predictions(trained).select("snapshot_date", "sku",
                                                F.col("prediction").alias("prediction_saved"))
@@ -133,27 +139,28 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, ["snapshot_date", "sku"], "inner")
 
 
-def batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    trained = train_demand_model(spark, data_dir, "forest")
-    scoring = build_scoring_features(spark, data_dir)
-    return dm.predict(dm.load_model(trained.path), scoring).select("snapshot_date", "sku", "prediction")
+def batch_predictions(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Yesterday's pricing list scored with the saved model."""
+    scoring = build_scoring_features(spark, data_dir, cfg=cfg)
+    return dm.predict(saved_or_trained_model(spark, data_dir, cfg=cfg), scoring).select("snapshot_date", "sku", "prediction")
 
 
-def segment_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_mae(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Segment MAE of the naive last-window forecast on yesterday's rows."""
-    scored = dm.naive_forecast(dm.with_label(build_training_features(spark, data_dir)))
+    scored = dm.naive_forecast(dm.with_label(build_training_features(spark, data_dir, cfg=cfg)))
     return dm.segment_mae(scored)
 
 
-def sku_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_mae(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Per-SKU MAE of the naive last-window forecast over eight days."""
-    scored = dm.naive_forecast(dm.with_label(build_training_features(spark, data_dir, HISTORY_OFFSETS)))
+    scored = dm.naive_forecast(dm.with_label(build_training_features(spark, data_dir, HISTORY_OFFSETS, cfg=cfg)))
     return dm.sku_mae(scored)
 
 
-def sku_error_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    trained = train_demand_model(spark, data_dir, "forest")
-    errors = dm.sku_mae(_test_predictions(trained, dm.load_model(trained.path)))
-    sink = ResultSink(store(spark, data_dir, "results"))
+def sku_error_publish(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Each SKU's error of the saved model on yesterday's rows, published as the error table."""
+    test = dm.with_label(build_training_features(spark, data_dir, cfg=cfg))
+    errors = dm.sku_mae(dm.predict(saved_or_trained_model(spark, data_dir, cfg=cfg), test))
+    sink = result_sink(spark, data_dir, cfg)
     sink.save(errors, "error")
     return sink.load(spark, "error")

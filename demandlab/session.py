@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
@@ -45,12 +47,13 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs keep their result tables, models and checkpoints below it, so every
-    executor sees the same files. A session without the setting is an error:
+    executor and every later session sees the same files. A session without the setting is an error:
     a machine-local folder would not survive the loss of an executor.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    own = spark.sparkContext.getCheckpointDir()
+    if not root and own:
+        root = own.rstrip("/").rpartition("/")[0]  # Spark names a new folder below it for each session
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder")
     return root.rstrip("/")
@@ -60,8 +63,40 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), *[p.strip("/") for p in parts]])
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system that serves ``path`` (HDFS, S3, local) and the path as it takes it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the file system that serves it (HDFS, S3, local)."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    files, target = _file_system(spark, path)
+    return files.exists(target)
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Leave the sign that everything below the folder ``path`` was written."""
+    files, target = _file_system(spark, path + "/_COMPLETE")
+    files.create(target).close()
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, path + "/_COMPLETE")
+
+
+def content_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file or folder ``path`` is replaced or gains files."""
+    files, target = _file_system(spark, path)
+    content = files.getContentSummary(target)
+    return f"{content.getLength()}-{content.getFileCount()}-{files.getFileStatus(target).getModificationTime()}"
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    files, target = _file_system(spark, path)
+    return files.exists(target) and files.getFileStatus(target).isFile()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a working folder that the caller has made itself."""
+    files, target = _file_system(spark, path)
+    files.delete(target, True)

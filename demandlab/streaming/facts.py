@@ -20,7 +20,10 @@ from demandlab.operators.competitors import daily_quote_stats
 from demandlab.operators.prices import price_rows
 from demandlab.operators.sales import daily_item_sales
 from demandlab.sources import schemas
-from demandlab.streaming.upsert import upsert_partitions, upsert_table
+from demandlab.streaming.upsert import upsert_partitions
+
+# Parts of a table without dates; a micro-batch rewrites those that its items are in.
+ITEM_BUCKETS = 64
 
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -33,7 +36,7 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files: int | Non
 def _start(aggregate: DataFrame, checkpoint: str, sink, available_now: bool = True) -> StreamingQuery:
     writer = (aggregate.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, _epoch: sink(batch)))
+              .foreachBatch(sink))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -43,7 +46,7 @@ def sales_label_stream(spark: SparkSession, source: str, result: str, checkpoint
     """Units sold per (item_id, event_date), kept current as order events arrive."""
     aggregate = daily_item_sales(read_stream(spark, source, "order_events", max_files), sale_code)
     return _start(aggregate, checkpoint,
-                  lambda b: upsert_partitions(b, result, ["item_id", "event_date"], "event_date"),
+                  lambda b, k: upsert_partitions(b, k, result, ["item_id", "event_date"], "event_date"),
                   available_now)
 
 
@@ -56,11 +59,12 @@ def price_log_stream_latest(spark: SparkSession, source: str, result: str, check
     aggregate = rows.groupBy("item_id").agg(
         F.max(F.struct("moment", "start_price", "web_price", "base_price")).alias("best"))
 
-    def sink(batch: DataFrame) -> None:
+    def sink(batch: DataFrame, batch_id: int) -> None:
         flat = batch.select("item_id", "best.moment",
                             *[F.col("best." + c).cast("double").alias(c)
-                              for c in ("start_price", "base_price", "web_price")])
-        upsert_table(flat, result, ["item_id"])
+                              for c in ("start_price", "base_price", "web_price")],
+                            F.pmod(F.xxhash64("item_id"), F.lit(ITEM_BUCKETS)).alias("bucket"))
+        upsert_partitions(flat, batch_id, result, ["item_id"], "bucket")
 
     return _start(aggregate, checkpoint, sink, available_now)
 
@@ -70,7 +74,7 @@ def competitor_quotes_stream_daily(spark: SparkSession, source: str, result: str
     """Quote count and min/mean/max price per (item_id, quote_date)."""
     aggregate = daily_quote_stats(read_stream(spark, source, "competitor_quotes", max_files))
     return _start(aggregate, checkpoint,
-                  lambda b: upsert_partitions(b, result, ["item_id", "quote_date"], "quote_date"),
+                  lambda b, k: upsert_partitions(b, k, result, ["item_id", "quote_date"], "quote_date"),
                   available_now)
 
 
@@ -79,7 +83,7 @@ def click_features_stream(spark: SparkSession, source: str, result: str, checkpo
     """Views and cart additions per (event_date, sku) of cleaned keys."""
     aggregate = click_features(read_stream(spark, source, "site_events", max_files))
     return _start(aggregate, checkpoint,
-                  lambda b: upsert_partitions(b, result, ["event_date", "sku"], "event_date"),
+                  lambda b, k: upsert_partitions(b, k, result, ["event_date", "sku"], "event_date"),
                   available_now)
 
 

@@ -2,46 +2,32 @@
 
 Streaming aggregations in update mode emit, per micro-batch, the full new
 value of every key that changed. ``upsert_partitions`` rewrites only the
-partitions those keys live in: it keeps the stored rows of other keys, adds
-the new values, and replaces the touched partitions with dynamic partition
-overwrite. The merged rows are checkpointed to the shared checkpoint folder
-first, because a table cannot be overwritten while it is being read. A
-replayed micro-batch carries the same absolute values, so replays are
-harmless and a restart never double counts.
+partitions those keys live in. The merged rows are first written to a staging
+folder named by the micro-batch, and only then replace the table's partitions.
+If the job stops while it replaces them, the restarted stream replays the
+micro-batch from its staging folder and does not look at the damaged table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import functions as F
 
+from demandlab.session import path_exists, remove_folder
 
-def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partition_column: str) -> None:
-    spark = batch.sparkSession
-    try:
-        stored = spark.read.schema(batch.schema).parquet(path)
-    except AnalysisException:
-        stored = None
-    if stored is not None:
-        touched = batch.select(partition_column).distinct()
-        # Only partitions the batch touches are read back (partition pruning).
-        kept = (stored.join(touched, partition_column, "left_semi")
-                .join(batch.select(*keys), keys, "left_anti"))
-        merged = kept.unionByName(batch)
-    else:
-        merged = batch
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_column).parquet(path))
 
-
-def upsert_table(batch: DataFrame, path: str, keys: list[str]) -> None:
-    """Upsert into an unpartitioned table keyed by ``keys`` (rewrites it)."""
-    spark = batch.sparkSession
-    try:
-        stored = spark.read.schema(batch.schema).parquet(path)
-        merged = stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    except AnalysisException:
+def upsert_partitions(batch: DataFrame, batch_id: int, path: str, keys: list[str], partition_column: str) -> None:
+    spark, staging = batch.sparkSession, f"{path}.staging/{batch_id}"
+    replayed = path_exists(spark, staging + "/_SUCCESS")
+    if not replayed:
+        touched = [row[0] for row in batch.select(partition_column).distinct().collect()]
         merged = batch
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
+        if path_exists(spark, path):
+            stored = spark.read.schema(batch.schema).parquet(path).where(F.col(partition_column).isin(touched))
+            merged = stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        merged.write.mode("overwrite").parquet(staging)
+    (spark.read.schema(batch.schema).parquet(staging)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_column).parquet(path))
+    if not replayed:
+        remove_folder(spark, staging)
