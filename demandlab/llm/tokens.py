@@ -14,7 +14,7 @@ from functools import cache
 
 BYTE_BPE = "byte_bpe_50k.json"
 _WORD = re.compile(r"(?= \S)")
-_MOST_WORDS = 600_000
+_MOST_WORDS = 750_000
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -37,47 +37,47 @@ class Encoder:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _letters(self, word: str) -> bytes:
-        """Ids of a space and letters, which the tokenizer never cuts before it looks for tokens."""
+        """Ids of letters, with or without a space before them, which the tokenizer never cuts before it looks for tokens."""
         try:
             word = "".join([self.shown[x] for x in word])
         except KeyError:
-            for x in {" ", *word} - self.shown.keys():  # how the model writes the character's bytes
+            for x in set(word) - self.shown.keys():  # how the model writes the character's bytes
                 self.shown[x] = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(x))
             word = "".join([self.shown[x] for x in word])
-        return array("I", [t.id for t in self.model.tokenize(self.shown[" "] + word)]).tobytes()
-
-    def _learn(self, word: str) -> bytes:
-        """Ids of a word with the space before it."""
-        if word.isalpha():
-            ids = self._letters(word)
-        elif word[-1] in ".," and word[:-1].isalpha():
-            ids = self._word(word[:-1]) + self._head(word[-1])
+        return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a word, with the space before it if it has one, from those of its parts where they are sure to be cut."""
+        ids = self.words.get(piece)
+        if ids:
+            return ids
+        lines = piece.split("\n")
+        if len(lines) > 1 and all(x and not x[0].isspace() and not x[-1].isspace() for x in [lines[0].strip(" "), *lines[1:]]) and lines[0][-1] != " ":
+            return self._piece("\n").join([self._piece(x) for x in lines])  # a single line end stands alone
+        letters = piece[1:] if piece[0] == " " else piece
+        if letters.isalpha():
+            ids = self._letters(piece)
+        elif letters[-1:] in (".", ",") and letters[:-1].isalpha():
+            ids = self._piece(piece[:-1]) + self._piece(piece[-1])
         else:
-            ids = self._ids(" " + word)
-        if len(self.words) >= _MOST_WORDS:
-            self.words.clear()
-        self.words[word] = ids
+            ids = self._ids(piece)
+        if len(self.words) < _MOST_WORDS:
+            self.words[piece] = ids
         return ids
 
-    def _word(self, word: str) -> bytes:
-        return self.words.get(word) or self._learn(word)
-
-    @cache
-    def _head(self, text: str) -> bytes:
-        return self._ids(text)
-
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        head, *words = text.split(" ")
+        pieces = text.replace(" ", "\0 ").split("\0") if "\0" not in text else _WORD.split(text)
         known = self.words
-        try:
-            return self._ids(head) + b"".join([known[w] for w in words])
-        except KeyError:
-            pass
-        if any(not w or w[0].isspace() for w in words):  # a space before white space belongs to the word before
-            head, *words = _WORD.split(text)
-            words = [w[1:] for w in words]
-        return self._ids(head) + b"".join([self._word(w) for w in words])
+        new = {x for x in pieces if x not in known}
+        if new:
+            if any(len(x) < 2 or x[1].isspace() for x in new if x[:1] == " "):  # this space belongs to the piece before
+                pieces = _WORD.split(text)
+                new = {x for x in pieces if x not in known}
+            new = {x: self._piece(x) for x in new if x}
+            new[""] = b""
+            return b"".join([new[x] if x in new else known[x] for x in pieces])
+        return b"".join([known[x] for x in pieces])
 
 
 @cache
