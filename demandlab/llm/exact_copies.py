@@ -76,14 +76,13 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, all columns, with one row left of each group of equal texts."""
-    mark, kept_id = "exact_copies.sha", "exact_copies.keep"
-    groups = copy_groups(docs, id_col, text_col).select(
-        F.col("doc_id").alias("exact_copies.id"), F.col("text_sha256").alias("exact_copies.group"),
-        F.struct("keep_id").alias(kept_id))
-    rows = docs.withColumn(mark, F.sha2(normalised(F.col(f"`{text_col}`")), 256)).join(
-        groups, F.col(f"`{id_col}`").eqNullSafe(F.col("`exact_copies.id`"))
-        & (F.col(f"`{mark}`") == F.col("`exact_copies.group`")), "left")
-    alone = rows.where(F.col(f"`{kept_id}`").isNull())
-    first = (rows.where(F.col(f"`{id_col}`").eqNullSafe(F.col(f"`{kept_id}`.keep_id")) & F.col(f"`{kept_id}`").isNotNull())
-             .dropDuplicates([mark]))
-    return alone.unionByName(first).select([F.col(f"`{c}`") for c in docs.columns])
+    groups = copy_groups(docs, id_col, text_col).checkpoint()
+    fingerprint, row_id = F.sha2(normalised(F.col(f"`{text_col}`")), 256), F.col(f"`{id_col}`")
+    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("keep_id"))).select(
+        F.col("doc_id").alias("exact_copies.id"), F.col("text_sha256").alias("exact_copies.sha"))
+    left = docs.join(dropped, row_id.eqNullSafe(F.col("`exact_copies.id`")) & (fingerprint == F.col("`exact_copies.sha`")), "left_anti")
+    members = groups.groupBy("text_sha256").agg(F.count(F.lit(1)).alias("n"), F.first("group_size").alias("group_size"))
+    if members.where("n < group_size").isEmpty():
+        return left
+    # Some rows repeat both doc_id and text, which the ids above cannot tell apart.
+    return left.withColumn("exact_copies.sha", fingerprint).dropDuplicates([id_col, "exact_copies.sha"]).drop("exact_copies.sha")
