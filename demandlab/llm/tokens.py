@@ -14,6 +14,8 @@ from functools import cache
 
 BYTE_BPE = "byte_bpe_50k.json"
 _WORD = re.compile(r"(?= \S)")
+# Never remembered, so that encode() notices runs of spaces, which can be tokens of their own.
+_SPACES = re.compile(r" (\s|$)")
 _MOST_WORDS = 750_000
 
 
@@ -61,7 +63,7 @@ class Encoder:
             ids = self._piece(piece[:-1]) + self._piece(piece[-1])
         else:
             ids = self._ids(piece)
-        if len(self.words) < _MOST_WORDS:
+        if len(self.words) < _MOST_WORDS and not _SPACES.match(piece):
             self.words[piece] = ids
         return ids
 
@@ -71,7 +73,7 @@ class Encoder:
         known = self.words
         new = {x for x in pieces if x not in known}
         if new:
-            if any(len(x) < 2 or x[1].isspace() for x in new if x[:1] == " "):  # this space belongs to the piece before
+            if any(map(_SPACES.match, new)):  # this space belongs to the piece before
                 pieces = _WORD.split(text)
                 new = {x for x in pieces if x not in known}
             new = {x: self._piece(x) for x in new if x}

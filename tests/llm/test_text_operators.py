@@ -3,7 +3,7 @@
 import zlib
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from conftest import data_dir
 from demandlab.llm import contamination, jobs, language, packing, personal_data, quality, sharding, token_store, url_filter
@@ -19,6 +19,16 @@ def test_words_are_encoded_as_the_library_encodes_the_text():
         assert np.frombuffer(encoder(read_tokenizer()).encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_runs_of_spaces_that_are_tokens_stay_whole():
+    letters = pre_tokenizers.ByteLevel.alphabet()
+    model = models.BPE(vocab={x: k for k, x in enumerate([*sorted(letters), "ĠĠ"])}, merges=[("Ġ", "Ġ")])
+    plain = Tokenizer(model)
+    plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    known = encoder(plain.to_str())
+    for text in [" ", "  a", "a b", "a   b", "a    b ", "a   b"]:
+        assert np.frombuffer(known.encode(text), "<u4").tolist() == plain.encode(text).ids
+
+
 def test_held_out_languages_are_told(spark):
     docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").select("doc_id", "lang")
     found = jobs.document_languages(spark, data_dir("sf0.01")).join(docs, "doc_id").where("held_out and lang is not null").collect()
