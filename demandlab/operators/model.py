@@ -128,6 +128,12 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def model_predictors(model: PipelineModel) -> list[str]:
+    """The predictors a fitted model was trained with, in its order."""
+    assembler = next(stage for stage in model.stages if isinstance(stage, VectorAssembler))
+    return [c.removeprefix(FILLED_PREFIX) for c in assembler.getInputCols()]
+
+
 def segment_mae(scored: DataFrame, label: str = LABEL_COLUMN, prediction: str = "prediction") -> DataFrame:
     """MAE on rows with label 0 ('zero') and label > 0 ('positive').
 

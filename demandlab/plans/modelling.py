@@ -22,6 +22,15 @@ from demandlab.sources.sinks import ResultSink, read_days, write_days
 WEIGHT = "sample_weight"
 
 
+@dataclass
+class ModelData:
+    """past: all rows of the training days. train: those drawn to balance them. test: the test day. All unimputed."""
+
+    past: DataFrame
+    train: DataFrame
+    test: DataFrame
+
+
 @dataclass
 class TrainedModel:
     model: PipelineModel
@@ -36,30 +45,42 @@ def model_path(spark: SparkSession, data_dir: str, kind: str = "forest", cfg: Ru
                  input_version(spark, data_dir), f"demand_{kind}")
 
 
-def train_demand_model(spark: SparkSession, data_dir: str, kind: str = "forest",
-                       export: bool = False, cfg: RunConfig = DEFAULT) -> TrainedModel:
-    """Build the data sets, fit the model on the imputed training days, save it.
+def prepare_model_data(spark: SparkSession, data_dir: str, export: bool = False, cfg: RunConfig = DEFAULT) -> ModelData:
+    """Build a run's data sets, and export them if wanted.
 
-    Training rows are the balanced days; each drawn missing-label row is
-    weighted by the number of rows it stands for, so the model predicts for
-    the unbalanced population it will score. The data sets are checkpointed
-    to the shared checkpoint folder, so fitting (which reads its input
-    several times) does not recompute the feature plan.
+    They are checkpointed to the shared checkpoint folder, so fitting (which
+    reads its input several times) does not recompute the feature plan.
     """
     history = model_history(spark, data_dir, cfg=cfg)
     past, test = history.where(~is_test_day(cfg)), history.where(is_test_day(cfg))
     train = materialized(dataset.balanced_sample(past, cfg.seed))
     if export:
         export_model_datasets(spark, data_dir, train, test, cfg=cfg)
-    weighted = dataset.balance_weights(past, train, WEIGHT)
-    fill = dataset.fill_values(dataset.fill_label(train))
+    return ModelData(past, train, test)
+
+
+def fit_and_save(spark: SparkSession, data_dir: str, data: ModelData, kind: str = "forest", cfg: RunConfig = DEFAULT) -> TrainedModel:
+    """Fit the model on the imputed training days and save it under the run date.
+
+    Training rows are the balanced days; each drawn missing-label row is
+    weighted by the number of rows it stands for, so the model predicts for
+    the unbalanced population it will score.
+    """
+    weighted = dataset.balance_weights(data.past, data.train, WEIGHT)
+    fill = dataset.fill_values(dataset.fill_label(data.train))
     if kind == "forest":
         estimator = dm.forest(cfg.seed, weight_col=WEIGHT)
     else:
         estimator = dm.boosted_absolute(cfg.seed, weight_col=WEIGHT)
     fitted = dm.fit_demand_model(weighted, fill, estimator, partitions=cfg.fit_partitions)
     path = dm.save_model(fitted, model_path(spark, data_dir, kind, cfg=cfg))
-    return TrainedModel(fitted, fill, train, test, path)
+    return TrainedModel(fitted, fill, data.train, data.test, path)
+
+
+def train_demand_model(spark: SparkSession, data_dir: str, kind: str = "forest",
+                       export: bool = False, cfg: RunConfig = DEFAULT) -> TrainedModel:
+    """Build a run's data sets, fit the model on them and save it."""
+    return fit_and_save(spark, data_dir, prepare_model_data(spark, data_dir, export, cfg), kind, cfg)
 
 
 def result_sink(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> ResultSink:

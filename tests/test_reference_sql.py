@@ -7,7 +7,7 @@ import pytest
 from compare import compare, duckdb_over
 from conftest import data_dir
 
-MODULES = ["features", "datasets", "modelling", "pricing", "incremental", "streams"]
+MODULES = ["features", "datasets", "modelling", "pricing", "incremental", "streams", "monitoring"]
 
 
 def _cases():
