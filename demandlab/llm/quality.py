@@ -20,12 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlab.llm.batches import slices
-from demandlab.llm.words import text_bytes, words_of
+from demandlab.llm.words import Words, beginnings_of, text_bytes, words_of
 
 LABELLED_ROWS = 20_000
+# On the sum of absolute weights, so that few telling words decide and rare words have no say.
 PENALTY = 0.0005
+# Words of one stem share their first bytes.
+_BEGINNINGS = (5, 7)
 _BITS = 16
 _LEVELS = 32
+_FEATURES = (1 << _BITS) + 4 * _LEVELS
 _MARK = np.zeros(256, np.int64)
 _MARK[[x for x in range(0x21, 0x7F) if not chr(x).isalnum() and chr(x) not in ".,"]] = 1
 
@@ -39,22 +43,28 @@ def _prepared(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     return docs.select(*[F.col(name).alias(x) for x, name in columns.items()])
 
 
+def _distinct(words: Words) -> np.ndarray:
+    """The different words of each text: the text's number, then the word's feature."""
+    text = np.repeat(np.arange(len(words.bounds) - 1), words.counts)
+    return np.unique(text << _BITS | (words.hashes >> np.uint64(64 - _BITS)).astype(np.int64))
+
+
 def _evidence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The features that each text has, and where each text's features end.
 
-    Features are words, by hash, and the level of some shares: marks among all
-    characters, letters and digits of a word, different words among all, and
-    the number of words.
+    Features are words and their beginnings, by hash, and the level of some
+    shares: marks among all characters, letters and digits of a word, different
+    words among all, and the number of words.
     """
     words, (data, offsets) = words_of(texts), text_bytes(texts)
-    text = np.repeat(np.arange(len(texts)), words.counts)
-    own = np.unique(text << _BITS | (words.hashes >> np.uint64(64 - _BITS)).astype(np.int64))
+    own = _distinct(words)
     different = np.bincount(own >> _BITS, minlength=len(texts))
     marks = np.concatenate(([0], np.cumsum(_MARK[data])))[offsets]
     size, n = np.maximum(np.diff(offsets), 1), np.maximum(words.counts, 1)
     shares = [np.sqrt(np.diff(marks) / size), size / n / 20, different / n ** 0.8 / 2, np.log1p(words.counts) / 12]
     rows = np.arange(len(texts)) << _BITS + 1 | 1 << _BITS
     levels = [rows | k * _LEVELS + np.minimum(x * _LEVELS, _LEVELS - 1).astype(np.int64) for k, x in enumerate(shares)]
+    own = np.unique(np.concatenate((own, *[_distinct(beginnings_of(texts, size)) for size in _BEGINNINGS])))
     every = np.sort(np.concatenate(((own >> _BITS) << _BITS + 1 | own & ((1 << _BITS) - 1), *levels)))
     return every & ((2 << _BITS) - 1), np.searchsorted(every >> _BITS + 1, np.arange(1, len(texts) + 1))
 
@@ -110,10 +120,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     drawn = good.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) < labelled_rows / max(1, n))
     weights = None
     if 0 < (total.good or 0) < n:
-        vector = F.udf(lambda found: Vectors.sparse(2 << _BITS, found, [1.0] * len(found)), VectorUDT())
+        vector = F.udf(lambda found: Vectors.sparse(_FEATURES, found, [1.0] * len(found)), VectorUDT())
         rows = (_prepared(docs, {"id": id_col, "text": text_col}).join(drawn, "id").select("text", "label")
                 .mapInArrow(_features, "found array<int>, label double").select(vector("found").alias("features"), "label"))
-        fitted = LogisticRegression(regParam=PENALTY, standardization=False, maxIter=60).fit(rows)
+        fitted = LogisticRegression(regParam=PENALTY, elasticNetParam=1.0, standardization=False, maxIter=60).fit(rows)
         weights = np.append(fitted.coefficients.toArray(), fitted.intercept)
     return QualityModel(weights, rate, paths.checkpoint(), hosts.checkpoint())
 

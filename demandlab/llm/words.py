@@ -56,17 +56,34 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def _edges(value: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of all texts start and end; none spans two texts."""
+    inside = value > 0
+    breaks = np.zeros(len(value) + 1, bool)
+    breaks[offsets] = True
+    first = inside & (breaks[:-1] | np.concatenate(([True], ~inside[:-1]))[:len(inside)])
+    last = inside & (breaks[1:] | np.concatenate((~inside[1:], [True]))[:len(inside)])
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def beginnings_of(texts: pa.Array, size: int) -> Words:
+    """The first ``size`` bytes of every word that has as many."""
+    data, offsets = text_bytes(texts)
+    value = _VALUE[data]
+    starts, ends = _edges(value, offsets)
+    starts = starts[ends - starts >= size]
+    hashes = np.full(len(starts), size, np.uint64)
+    for k in range(size):
+        hashes = hashes * np.uint64(_BASE) + value[starts + k]
+    return Words(mix(hashes), np.searchsorted(starts, offsets))
+
+
 def words_of(texts: pa.Array) -> Words:
     if not len(texts):
         return Words(np.zeros(0, np.uint64), np.zeros(1, np.int64))
     data, offsets = text_bytes(texts)
     value = _VALUE[data]
-    inside = value > 0
-    breaks = np.zeros(len(data) + 1, bool)
-    breaks[offsets] = True
-    first = inside & (breaks[:-1] | np.concatenate(([True], ~inside[:-1]))[:len(inside)])
-    last = inside & (breaks[1:] | np.concatenate((~inside[1:], [True]))[:len(inside)])
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    starts, ends = _edges(value, offsets)
     hashes = np.empty(len(starts), np.uint64)
     power, inverse = _powers(_BASE, _SLICE), _powers(pow(_BASE, -1, 1 << 64), _SLICE)
     i = 0
