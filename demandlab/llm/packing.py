@@ -1,10 +1,15 @@
 """Packing by lexical retrieval: related documents fill a training sequence together.
 
-Documents are dealt into shards, each with an inverted index. A seed document
-asks its shard's index for the unused documents that BM25 ranks nearest, and
-they fill the seed's sequence in that order. The one that no longer fits is cut
-there; its rest opens the next sequence and it becomes the next seed. So only
-the last sequence of a shard has free room.
+Documents are sorted by content and cut into shards, each with an inverted
+index. Two weighted min-hashes of a document's words are its place in that
+order: documents that share rare words tend to have the same ones, however
+large the corpus is. Groups of one min-hash that are smaller than a shard lie in
+it side by side, larger ones are cut by the second min-hash and then by a salt.
+
+A seed document asks its shard's index for the unused documents that BM25 ranks
+nearest, and they fill the seed's sequence in that order. The one that no longer
+fits is cut there; its rest opens the next sequence and it becomes the next
+seed. So only the last sequence of a shard has free room.
 """
 
 from __future__ import annotations
@@ -13,12 +18,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlab.llm.batches import runs, slices
 from demandlab.llm.tokens import encoder
-from demandlab.llm.words import words_of
+from demandlab.llm.words import mix, words_of
 
 WINDOW = 2048
 SHARD_WORDS = 1_000_000
@@ -26,6 +32,8 @@ QUERY_WORDS = 8
 K1, B = 1.2, 0.75
 # Words share this many counters of document frequencies.
 _BITS = 18
+# Documents whose places tell where a shard's range ends.
+_SAMPLED = 256
 _PIECE = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
@@ -47,6 +55,47 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["term", "n"])
 
 
+def _lateness(frequency: np.ndarray, rarity: np.ndarray, n_docs: float) -> np.ndarray:
+    """How late each word comes in the random orders of a min-hash.
+
+    Rare words come early. A word of more documents than a shard has comes later, as they can't all meet, and one of a
+    single document last.
+    """
+    return np.where(frequency > 1, np.maximum(1, frequency / n_docs) / rarity ** 2, 1e9)
+
+
+def _places(texts: pa.Array, salt: np.ndarray, lateness: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's place in the order by content, and its number of words."""
+    words = words_of(texts)
+    late, some = lateness[words.hashes >> np.uint64(64 - _BITS)], np.flatnonzero(words.counts)
+    place, free = np.zeros(len(texts), np.int64), 63
+    for bits in (24, 18):
+        first = np.zeros(len(texts), np.int64)
+        if len(some):
+            least = np.minimum.reduceat(mix(words.hashes + np.uint64(bits)) * late, words.bounds[some])
+            first[some] = mix(least.view(np.uint64)) >> np.uint64(64 - bits)
+        free -= bits
+        place |= first << free
+    return place | salt & ((1 << free) - 1), words.counts
+
+
+def _shard_ends(rows: DataFrame, lateness: Broadcast, shards: int, n_docs: int) -> np.ndarray:
+    """The places that cut the order by content into shards of near equal words, from a sample of the documents."""
+    def placed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                place, n = _places(part.column("text"), part.column("salt").to_numpy(), lateness.value)
+                yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(n + 1)], ["place", "n"])
+
+    part = min(1.0, _SAMPLED * shards / n_docs)
+    sampled = rows.where(F.pmod(F.shiftright("salt", 32), F.lit(1 << 20)) < int(part * (1 << 20)))
+    found = sampled.mapInArrow(placed, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas().sort_values("place")
+    if not len(found):
+        return np.zeros(0, np.int64)
+    sums = np.cumsum(found["n"].to_numpy())
+    return found["place"].to_numpy()[np.searchsorted(sums, sums[-1] * np.arange(1, shards) / shards)]
+
+
 def _related_order(texts: pa.Array, lengths: np.ndarray, rarity: np.ndarray, usual: float) -> list[int]:
     """The order in which the documents of a shard follow each other."""
     text, term, times, words = _terms(texts)
@@ -96,16 +145,28 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, id_col: str = "doc_id
     (little-endian unsigned 32-bit integers). Null texts are empty and hold the
     end id alone; rows that repeat, with or without a doc_id, are packed like
     any other. Word frequencies come from all documents; their number of
-    counters is fixed. A shard holds about ``SHARD_WORDS`` words.
+    counters is fixed. A shard holds about ``SHARD_WORDS`` words of documents
+    with similar content.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    counts = rows.mapInArrow(_count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).withColumn("salt", F.xxhash64("doc_id", "text"))
+    counts = rows.select("text").mapInArrow(_count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     counts = dict(zip(counts["term"], counts["n"]))
     n_docs, n_words = counts.pop(-1, 0), counts.pop(-2, 0)
     frequency = np.zeros(1 << _BITS)
     frequency[list(counts)] = list(counts.values())
-    held = docs.sparkSession.sparkContext.broadcast(np.log1p((n_docs - frequency + 0.5) / (frequency + 0.5)))
+    rarity = np.log1p((n_docs - frequency + 0.5) / (frequency + 0.5))
+    context = docs.sparkSession.sparkContext
+    held = context.broadcast(rarity)
     usual, shards = max(1.0, n_words / max(1, n_docs)), max(1, round((n_words + n_docs) / SHARD_WORDS))
+    lateness = context.broadcast(_lateness(frequency, rarity, max(1, n_docs / shards)))
+
+    bounds = _shard_ends(rows, lateness, shards, n_docs) if shards > 1 else np.zeros(0, np.int64)
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                place, _ = _places(part.column("text"), part.column("salt").to_numpy(), lateness.value)
+                yield part.append_column("shard", pa.array(np.searchsorted(bounds, place)))
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
@@ -130,6 +191,5 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, id_col: str = "doc_id
                 part = made.slice(at, 2000)
                 yield part.set_column(6, "ids", part.column("ids").cast(pa.binary()))
 
-    mixed = F.xxhash64("doc_id", "text")
-    return (rows.withColumn("shard", F.pmod(mixed, F.lit(shards))).repartition(shards, "shard")
-            .sortWithinPartitions("shard", "doc_id", mixed).mapInArrow(fill, _PIECE))
+    return (rows.mapInArrow(deal, "doc_id long, text string, salt long, shard long").repartition(shards, "shard")
+            .sortWithinPartitions("shard", "doc_id", "salt").mapInArrow(fill, _PIECE))

@@ -79,6 +79,21 @@ def test_stored_tokens_and_packed_pieces_round_trip(spark, documents, scratch):
     assert packing.pack(docs.limit(0), read_tokenizer()).count() == 0
 
 
+def test_related_documents_share_sequences_among_many_shards(documents, monkeypatch):
+    # Each topic has 12 words of its own, of which a document holds 8 among 80 words that all topics use.
+    monkeypatch.setattr(packing, "SHARD_WORDS", 4000)
+    rng = np.random.default_rng(3)
+    texts = [" ".join(rng.permutation([*(f"topic{k % 60}word{x}" for x in rng.permutation(12)[:8]), *(f"usual{x}" for x in rng.integers(0, 300, 80))]))
+             for k in range(1800)]
+    pieces = packing.pack(documents(*texts), read_tokenizer()).select("doc_id", "sequence_id").distinct().collect()
+    assert {p.doc_id for p in pieces} == set(range(1800)) and len({p.sequence_id >> 32 for p in pieces}) > 30
+    topics = {}
+    for p in pieces:
+        topics.setdefault(p.sequence_id, []).append(p.doc_id % 60)
+    related = [own.count(x) > 1 for own in topics.values() for x in own]
+    assert sum(related) > 0.8 * len(related)
+
+
 def test_quality_learns_words_and_leans_on_sites(spark):
     texts = [("good " if k % 2 else "awful ") + WORDS[k % 20] for k in range(60)] + [None]
     docs = spark.createDataFrame([(k, x, f"h{k % 3}", None) for k, x in enumerate(texts)], "doc_id long, text string, host string, path string")
