@@ -28,12 +28,16 @@ from demandlab.llm.words import mix, words_of
 
 WINDOW = 2048
 SHARD_WORDS = 1_000_000
-QUERY_WORDS = 8
 K1, B = 1.2, 0.75
 # Words share this many counters of document frequencies.
 _BITS = 18
 # Documents whose places tell where a shard's range ends.
 _SAMPLED = 256
+# A word that one in so many documents of a shard holds has a weight for each of them.
+_COMMON = 16
+# Up to so many documents of a shard are compared in one go by their common words.
+_TABLE = 4096
+_FEW = 8
 _PIECE = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
@@ -96,16 +100,44 @@ def _shard_ends(rows: DataFrame, lateness: Broadcast, shards: int, n_docs: int)
     return found["place"].to_numpy()[np.searchsorted(sums, sums[-1] * np.arange(1, shards) / shards)]
 
 
+def _best_first(score: np.ndarray) -> Iterator[int]:
+    """All documents with a score, the highest first; the first few are found without sorting."""
+    for _ in range(_FEW):
+        best = int(np.argmax(score))
+        if score[best] <= 0:
+            return
+        score[best] = 0
+        yield best
+    near = np.flatnonzero(score)
+    yield from near[np.argsort(-score[near], kind="stable")]
+
+
 def _related_order(texts: pa.Array, lengths: np.ndarray, rarity: np.ndarray, usual: float) -> list[int]:
     """The order in which the documents of a shard follow each other."""
     text, term, times, words = _terms(texts)
     weight = rarity[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * words[text] / usual))
-    by_term = np.argsort(term, kind="stable")
+    _, term, held = np.unique(term, return_inverse=True, return_counts=True)
+    common = held * _COMMON > len(texts)
+    row, often = np.cumsum(common) - 1, common[term]
+    table = np.zeros((int(common.sum()), len(texts)), np.float32)
+    table[row[term[often]], text[often]] = weight[often]
+    compared = (table > 0).astype(np.float32).T @ table if len(texts) <= _TABLE else None
+    asked = row[term[often]]
+    asked_bounds = np.searchsorted(text[often], np.arange(len(texts) + 1))
+    rare = np.flatnonzero(~often & (held[term] > 1))
+    by_term = rare[np.argsort(term[rare], kind="stable")]
     posted, posted_weight = text[by_term], weight[by_term]
-    low, high = (np.searchsorted(term[by_term], term, side) for side in ("left", "right"))
-    shared = np.flatnonzero(high - low > 1)
-    best = shared[np.lexsort((-weight[shared], text[shared]))]
-    bounds = np.searchsorted(text[best], np.arange(len(texts) + 1))
+    low, size = np.searchsorted(term[by_term], term[rare]), held[term[rare]]
+    bounds = np.searchsorted(text[rare], np.arange(len(texts) + 1))
+
+    def scores(seed: int) -> np.ndarray:
+        """BM25 of every document for all words of the seed."""
+        own = slice(bounds[seed], bounds[seed + 1])
+        n = size[own]
+        at = np.arange(n.sum()) + np.repeat(low[own] - np.cumsum(n) + n, n)
+        by_common = table[asked[asked_bounds[seed]:asked_bounds[seed + 1]]].sum(axis=0) if compared is None else compared[seed]
+        return np.bincount(posted[at], posted_weight[at], len(texts)) + by_common
+
     unused, order, filled, following = np.ones(len(texts), bool), [], 0, 0
 
     def take(doc: int) -> None:
@@ -120,14 +152,9 @@ def _related_order(texts: pa.Array, lengths: np.ndarray, rarity: np.ndarray, usu
         seed = following
         take(seed)
         while seed is not None and (room := -filled % WINDOW):
-            asked = best[bounds[seed]:min(bounds[seed] + QUERY_WORDS, bounds[seed + 1])]
+            near = _best_first(scores(seed) * unused)
             seed = None
-            if not len(asked):
-                break
-            score = np.bincount(np.concatenate([posted[low[x]:high[x]] for x in asked]),
-                                np.concatenate([posted_weight[low[x]:high[x]] for x in asked]), len(texts)) * unused
-            near = np.flatnonzero(score)
-            for doc in near[np.lexsort((near, -score[near]))]:
+            for doc in near:
                 take(int(doc))
                 room -= int(lengths[doc])
                 if room <= 0:

@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from conftest import data_dir
@@ -94,6 +95,16 @@ def test_related_documents_share_sequences_among_many_shards(documents, monkeypa
     assert sum(related) > 0.8 * len(related)
 
 
+def test_neighbours_are_ranked_by_all_shared_words():
+    # The first text shares one rare word with each of ten others, and thirty less rare ones with the last.
+    many = " ".join(f"less{x}" for x in range(30))
+    texts = pa.array([" ".join(f"rare{x}" for x in range(10)) + " " + many, *(f"rare{x} other{x}" for x in range(10)), many + " end", many + " end"])
+    _, term, _, words = packing._terms(texts)
+    rarity = np.log1p(len(texts) / np.maximum(1, np.bincount(term, minlength=1 << 18)))
+    order = packing._related_order(texts, np.full(len(texts), 50), rarity, words.mean())
+    assert order[:3] == [0, 11, 12] and sorted(order) == list(range(len(texts)))
+
+
 def test_quality_learns_words_and_leans_on_sites(spark):
     texts = [("good " if k % 2 else "awful ") + WORDS[k % 20] for k in range(60)] + [None]
     docs = spark.createDataFrame([(k, x, f"h{k % 3}", None) for k, x in enumerate(texts)], "doc_id long, text string, host string, path string")
