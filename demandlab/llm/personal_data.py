@@ -1,8 +1,8 @@
 """Personal data in texts: known forms, and what stands where they usually stand.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form.
-They are seeds: the words before them become patterns, and other identifiers
-met behind the same words are candidates. Scores flow between patterns and the
+They are seeds: the words before them become patterns, and every other word
+met behind the same words is a candidate. Scores flow between patterns and the
 values they introduce for some rounds; patterns that introduce almost nothing
 but personal data reveal identifiers that have none of the known forms.
 """
@@ -21,32 +21,59 @@ FORMS = {
 }
 KINDS = list(FORMS)
 _OTHER = "other"
-# Any word with a digit.
-_IDENTIFIER = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 ROUNDS = 3
 CONFIDENCE = 0.8
 SUPPORT = 3
 _CONTEXT = 60
 
 
-def _scanned(docs: DataFrame, id_col: str, text: Column) -> DataFrame:
+def _candidates(rows: DataFrame, patterns: list[str]) -> DataFrame:
+    """Adds other: all words behind the patterns and all words with a digit, as ``_scanned`` lists the known forms."""
+    rows = rows.withColumns({"words": F.split("text", r"\s+"), "pieces": F.split("text", r"(?<=\s)(?=\S)")})
+    before = lambda i: F.lower(F.concat(F.get("words", i - 2), F.lit(" "), F.get("words", i - 1)))
+    rows = rows.withColumn("placed", F.transform("words", lambda word, i: F.struct(
+        i.alias("at"), word.alias("value"), F.coalesce(before(i), F.lit("")).alias("pattern"))))
+    rows = rows.withColumn("placed", F.filter("placed", lambda x: (x["value"] != "") & (x["value"].rlike("[0-9]") | x["pattern"].isin(patterns))))
+
+    def gap(x: Column, k: Column) -> Column:
+        last = F.get("placed", k - 1)
+        start = F.coalesce(last["at"], F.lit(0))
+        return F.length(F.array_join(F.slice("pieces", start + 1, x["at"] - start), "")) - F.coalesce(F.length(last["value"]), F.lit(0))
+
+    # The test of the pieces is a second use of them, which keeps Spark from cutting the text again for every candidate.
+    return rows.withColumn(_OTHER, F.when(F.size("pieces") > 0, F.transform("placed", lambda x, k: F.struct(
+        F.lit(_OTHER).alias("kind"), gap(x, k).cast("long").alias("gap"), x["value"].alias("value"), x["pattern"].alias("pattern"))))
+    ).drop("words", "pieces", "placed")
+
+
+def _scanned(docs: DataFrame, id_col: str, text: Column, patterns: list[str] | None = None) -> DataFrame:
     """doc_id, row and found: every match of a form with the length of the text since the last one and the two words before it.
 
-    Each step is a projection of its own, so that no text is searched twice for the same form.
+    With patterns, candidates are found too. Each step is a projection of its own, so that no text is searched twice for the same form.
     """
-    forms = {**FORMS, _OTHER: _IDENTIFIER}
     rows = docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), text.alias("text"))
-    rows = rows.withColumns({kind: F.regexp_extract_all("text", F.lit(form), F.lit(0)) for kind, form in forms.items()})
-    gaps = {f"{kind}_gaps": F.when(F.size(kind) > 0, F.split("text", form, -1)) for kind, form in forms.items()}
-    rows = rows.select("doc_id", "row", *forms, *[gap.alias(name) for name, gap in gaps.items()])
-    words = lambda gap: F.lower(F.regexp_extract(F.right(gap, F.lit(_CONTEXT)), r"(\S+\s+\S+)\s*$", 1))
+    others = [] if patterns is None else [_OTHER]
+    if others:
+        rows = _candidates(rows, patterns)
+    rows = rows.withColumns({kind: F.regexp_extract_all("text", F.lit(form), F.lit(0)) for kind, form in FORMS.items()})
+    gaps = {f"{kind}_gaps": F.when(F.size(kind) > 0, F.split("text", form, -1)) for kind, form in FORMS.items()}
+    rows = rows.select("doc_id", "row", *others, *FORMS, *[gap.alias(name) for name, gap in gaps.items()])
+    words = lambda gap: F.regexp_replace(F.lower(F.regexp_extract(F.right(gap, F.lit(_CONTEXT)), r"(\S+\s+\S+)\s*$", 1)), r"\s+", " ")
 
     def listed(kind: str) -> Column:
         pairs = F.zip_with(kind, F.slice(f"{kind}_gaps", F.lit(1), F.size(kind)), lambda value, gap: F.struct(
             F.lit(kind).alias("kind"), F.length(gap).cast("long").alias("gap"), value.alias("value"), words(gap).alias("pattern")))
         return F.coalesce(pairs, F.array().cast("array<struct<kind:string,gap:bigint,value:string,pattern:string>>"))
 
-    return rows.select("doc_id", "row", F.concat(*map(listed, forms)).alias("found"))
+    return rows.select("doc_id", "row", F.concat(*map(listed, FORMS), *others).alias("found"))
+
+
+def _induced(docs: DataFrame, id_col: str, text: Column, support: int) -> list[str]:
+    """The patterns that stand before at least ``support`` different values of one known form."""
+    seeds = _scanned(docs, id_col, text).select(F.explode("found").alias("x")).select("x.kind", "x.pattern", "x.value")
+    found = (seeds.where("pattern != ''").where(_holds(F.col("kind"), F.col("value"))).distinct()
+             .groupBy("pattern", "kind").count().where(F.col("count") >= support).select("pattern").distinct())
+    return [row.pattern for row in found.collect()]
 
 
 def _luhn(digits: Column) -> Column:
@@ -91,11 +118,13 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Spans are ordered by kind, as in ``KINDS``, and start. by_form is false for
     what patterns revealed. A pattern is the two words before a value. It needs
     ``support`` different values of one kind, and a share of at least
-    ``confidence`` of all it introduces. Null texts are empty and have no
+    ``confidence`` of all it introduces. Where too few known forms stand behind
+    a pattern and only revealed values support it, just words with a digit are
+    counted and revealed. Null texts are empty and have no
     spans. Rows that repeat are each reported.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    scanned = _scanned(docs, id_col, text).checkpoint()
+    scanned = _scanned(docs, id_col, text, _induced(docs, id_col, text, support)).checkpoint()
     after = Window.partitionBy("row", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     length = F.length("value")
     spans = (scanned.select("row", F.posexplode("found").alias("at", "x")).select("row", "at", "x.*")

@@ -142,6 +142,14 @@ def test_patterns_reveal_identifiers_without_a_known_form(documents):
     assert got[9] == [("email", "person77(at)mail", False)] and got[10] == [] and got[11] == []
 
 
+def test_every_word_behind_a_pattern_is_a_candidate(documents):
+    # Addresses are made up for the test. "it is" mostly precedes ordinary words, "write to" only addresses.
+    texts = [f"é please  write\nto person{k}@mail.example now" for k in range(9)] + ["Please write to jane.doe(at)mail now"]
+    texts += [f"it is who{k}@mail.example" for k in range(9)] + [f"it is {word}" for word in WORDS[:12]] + ["it is room7"]
+    got = [(texts[r.doc_id][x.start:x.end], x.by_form) for r in personal_data.find_personal_data(documents(*texts)).collect() for x in r.spans]
+    assert [x for x, by_form in got if not by_form] == ["jane.doe(at)mail"] and len(got) == 19
+
+
 def test_known_forms_are_checked(documents):
     # Numbers are made up for the test; the first card number passes the Luhn test.
     text = "é 1.2.3.400 1.2.3.4, 4111 1111 1111 1111, 4111111111111112, +49 (30) 1234-567 x +1 2"
