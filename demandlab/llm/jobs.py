@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlab.llm import contamination, exact_copies, language, near_copies, packing, personal_data, quality, sharding, token_store, url_filter
+from demandlab.llm import contamination, exact_copies, language, near_copies, packing, personal_data, quality, repeated_passages, sharding, token_store, url_filter
 from demandlab.llm.tokens import read_tokenizer
 from demandlab.session import shared_path
 
@@ -44,6 +44,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
                         (F.col("n_hit") > 0).alias("contaminated"), "matches")
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that stand earlier in the corpus."""
+    found = repeated_passages.remove_repeated_passages(_read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, with profiles learned from the documents that are not held out."""
     docs = _read(spark, data_dir, "documents")

@@ -17,6 +17,11 @@ _VALUE = np.zeros(256, np.uint8)
 for _first, _last, _as in ((0x30, 0x39, 0x30), (0x41, 0x5A, 0x61), (0x61, 0x7A, 0x61), (0x80, 0xFF, 0x80)):
     _VALUE[_first:_last + 1] = np.arange(_as, _as + _last - _first + 1)
 
+# Every byte but white space is part of a word and stands for itself.
+UNCHANGED = np.zeros(256, np.uint8)
+_plain = np.setdiff1d(np.arange(256), [0x20, *range(0x09, 0x0E)])
+UNCHANGED[_plain] = np.arange(1, len(_plain) + 1)
+
 _BASE = 0x9E3779B97F4A7C15
 _SLICE = 1 << 20
 
@@ -78,11 +83,12 @@ def beginnings_of(texts: pa.Array, size: int) -> Words:
     return Words(mix(hashes), np.searchsorted(starts, offsets))
 
 
-def words_of(texts: pa.Array) -> Words:
+def words_of(texts: pa.Array, letters: np.ndarray = _VALUE) -> Words:
+    """The words of each text; ``letters`` gives each byte's value in a word, 0 for separators."""
     if not len(texts):
         return Words(np.zeros(0, np.uint64), np.zeros(1, np.int64))
     data, offsets = text_bytes(texts)
-    value = _VALUE[data]
+    value = letters[data]
     starts, ends = _edges(value, offsets)
     hashes = np.empty(len(starts), np.uint64)
     power, inverse = _powers(_BASE, _SLICE), _powers(pow(_BASE, -1, 1 << 64), _SLICE)
