@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlab.llm import contamination, exact_copies, language, near_copies, packing, personal_data, quality, repeated_passages, sharding, token_store, url_filter
+from demandlab.llm import contamination, exact_copies, language, near_copies, packing, personal_data, quality, ranked_search, repeated_passages, sharding, token_store, url_filter
 from demandlab.llm.tokens import read_tokenizer
 from demandlab.session import shared_path
 
@@ -50,6 +50,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, from a new index in the shared folder."""
+    items = _read(spark, data_dir, "benchmark")
+    index = ranked_search.SearchIndex.build(_read(spark, data_dir, "documents"), shared_path(spark, "search_index", uuid.uuid4().hex), items)
+    return index.search(items)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, with profiles learned from the documents that are not held out."""
     docs = _read(spark, data_dir, "documents")
