@@ -22,8 +22,9 @@ class RunConfig:
     run_date is T, the day the job runs; a day offset d gives the snapshot day
     D = T - d. n is the trailing-window unit in days, sale_code the order-log
     action that counts as a sale, and seed drives every sampled choice.
-    fit_partitions fixes how training rows are dealt out for a fit: with the
-    same number, seed and rows a model comes out the same on any cluster.
+    Training rows are dealt into at least fit_partitions parts for a fit, and
+    into more of fit_rows each where there are many. The number depends on the
+    rows alone, so with the same seed a model comes out the same on any cluster.
     """
 
     run_date: dt.date = DEFAULT_RUN_DATE
@@ -31,6 +32,7 @@ class RunConfig:
     sale_code: int = SALE_CODE
     seed: int = 42
     fit_partitions: int = 8
+    fit_rows: int = 250_000
 
     def snapshot(self, offset: int) -> dt.date:
         return self.run_date - dt.timedelta(days=offset)

@@ -4,14 +4,14 @@ The pipeline's first stage fills NULL predictors with the training set's
 fill values, held as literals in a ``SQLTransformer`` statement, so the
 values are saved and loaded with the model and scoring data is filled exactly
 like training data. The next stages assemble the predictor vector and run a
-tree ensemble: a random forest (MLlib forests split on variance; there is no
-absolute-error criterion) or gradient-boosted trees with absolute-error loss.
+tree ensemble: a random forest or gradient-boosted trees with absolute-error
+loss.
 
 Daily unit sales are mostly zero with a long right tail, and a variance split
-chases the tail. By default the ensemble therefore learns log(1 + units)
-(negative corrections read as 0) and a last stage maps its output back with
-exp(x) - 1, floored at 0. That keeps the forest close to the absolute-error
-fit it stands in for, and the saved model still outputs units.
+chases the tail. By default the trees therefore split on log(1 + units)
+(negative corrections read as 0). A forest then predicts by the medians in its
+leaves, which makes it a fit for absolute error; for boosted trees a last stage
+maps the output back with exp(x) - 1, floored at 0.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlab.operators import stats
+from demandlab.operators.leaf_medians import LEAVES_COLUMN, fit_leaf_medians
 from demandlab.session import mark_complete
 
 # Predictors in the order the model sees them. sku, snapshot_date, base_price
@@ -66,7 +67,7 @@ def fill_stage(fill: dict, predictors: list[str]) -> SQLTransformer:
 
 def forest(seed: int, num_trees: int = 100, max_depth: int = 8,
            weight_col: str | None = None) -> RandomForestRegressor:
-    """Random forest on variance (MLlib forests have no absolute-error criterion)."""
+    """Random forest that splits on variance; ``fit_demand_model`` gives it leaf medians."""
     forest_ = RandomForestRegressor(featuresCol=FEATURES_COLUMN, labelCol=LABEL_COLUMN, seed=seed,
                                     numTrees=num_trees, maxDepth=max_depth,
                                     featureSubsetStrategy="onethird", subsamplingRate=1.0)
@@ -99,6 +100,8 @@ def fit_demand_model(train: DataFrame, fill: dict, estimator, log_target: bool =
                      partitions: int = 8) -> PipelineModel:
     """Fit on (unfilled or filled) training rows; the label NULL reads as 0.
 
+    A forest's leaves are given the medians of their labels.
+
     Bags of rows are drawn by a row's place in its partition, so rows are first
     dealt into a fixed number of partitions by key and put in order there.
     """
@@ -106,7 +109,14 @@ def fit_demand_model(train: DataFrame, fill: dict, estimator, log_target: bool =
     framed = with_label(train).repartition(partitions, *keys).sortWithinPartitions(*keys)
     if log_target:
         framed = framed.withColumn(LOG_LABEL_COLUMN, F.log1p(F.greatest(F.col(LABEL_COLUMN), F.lit(0.0))))
-    return demand_pipeline(fill, estimator, log_target=log_target).fit(framed)
+    if not isinstance(estimator, RandomForestRegressor):
+        return demand_pipeline(fill, estimator, log_target=log_target).fit(framed)
+    if log_target:
+        estimator.setLabelCol(LOG_LABEL_COLUMN)
+    estimator.setLeafCol(LEAVES_COLUMN).setPredictionCol(LOG_PREDICTION_COLUMN)
+    grown = demand_pipeline(fill, estimator, log_target=False).fit(framed)
+    weight = estimator.getWeightCol() if estimator.isSet(estimator.weightCol) else None
+    return PipelineModel([*grown.stages, fit_leaf_medians(grown.transform(framed), LABEL_COLUMN, weight)])
 
 
 def predict(model: Transformer, frame: DataFrame, keep=("snapshot_date", "sku")) -> DataFrame:

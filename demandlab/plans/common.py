@@ -61,6 +61,11 @@ def store(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return shared_path(spark, "demandlab", tag, *parts)
 
 
+def run_name(cfg: RunConfig) -> str:
+    """A folder name for what a run makes: its date and every other parameter that its results depend on."""
+    return f"{cfg.run_date.isoformat()}-n{cfg.n}-sale{cfg.sale_code}-seed{cfg.seed}"
+
+
 def input_version(spark: SparkSession, data_dir: str) -> str:
     """A short digest that changes when an input table is replaced or grows.
 

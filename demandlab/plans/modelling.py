@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from demandlab.config import RunConfig
 from demandlab.operators import dataset, model as dm
-from demandlab.plans.common import DEFAULT, HISTORY_OFFSETS, input_version, materialized, store
+from demandlab.plans.common import DEFAULT, HISTORY_OFFSETS, input_version, materialized, run_name, store
 from demandlab.plans.datasets import export_model_datasets, is_test_day, model_history
 from demandlab.plans.features import build_scoring_features, build_training_features
 from demandlab.session import is_complete
@@ -33,16 +33,17 @@ class ModelData:
 
 @dataclass
 class TrainedModel:
-    model: PipelineModel
+    """Without training rows there is no model and no path."""
+
+    model: PipelineModel | None
     fill: dict
     train: DataFrame
     test: DataFrame
-    path: str
+    path: str | None
 
 
 def model_path(spark: SparkSession, data_dir: str, kind: str = "forest", cfg: RunConfig = DEFAULT) -> str:
-    return store(spark, data_dir, "models", cfg.run_date.isoformat(),
-                 input_version(spark, data_dir), f"demand_{kind}")
+    return store(spark, data_dir, "models", run_name(cfg), input_version(spark, data_dir), f"demand_{kind}")
 
 
 def prepare_model_data(spark: SparkSession, data_dir: str, export: bool = False, cfg: RunConfig = DEFAULT) -> ModelData:
@@ -64,15 +65,20 @@ def fit_and_save(spark: SparkSession, data_dir: str, data: ModelData, kind: str
 
     Training rows are the balanced days; each drawn missing-label row is
     weighted by the number of rows it stands for, so the model predicts for
-    the unbalanced population it will score.
+    the unbalanced population it will score. Without training rows nothing is
+    fitted or saved.
     """
+    rows = data.train.count()
+    if not rows:
+        return TrainedModel(None, {}, data.train, data.test, None)
     weighted = dataset.balance_weights(data.past, data.train, WEIGHT)
     fill = dataset.fill_values(dataset.fill_label(data.train))
     if kind == "forest":
         estimator = dm.forest(cfg.seed, weight_col=WEIGHT)
     else:
         estimator = dm.boosted_absolute(cfg.seed, weight_col=WEIGHT)
-    fitted = dm.fit_demand_model(weighted, fill, estimator, partitions=cfg.fit_partitions)
+    partitions = max(cfg.fit_partitions, -(-rows // cfg.fit_rows))
+    fitted = dm.fit_demand_model(weighted, fill, estimator, partitions=partitions)
     path = dm.save_model(fitted, model_path(spark, data_dir, kind, cfg=cfg))
     return TrainedModel(fitted, fill, data.train, data.test, path)
 
@@ -84,8 +90,8 @@ def train_demand_model(spark: SparkSession, data_dir: str, kind: str = "forest",
 
 
 def result_sink(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> ResultSink:
-    """The result tables of a run date, made from the tables as they are now."""
-    return ResultSink(store(spark, data_dir, "results", cfg.run_date.isoformat(), input_version(spark, data_dir)))
+    """The result tables of a run, made from the tables as they are now."""
+    return ResultSink(store(spark, data_dir, "results", run_name(cfg), input_version(spark, data_dir)))
 
 
 def saved_or_trained_model(spark: SparkSession, data_dir: str, kind: str = "forest", cfg: RunConfig = DEFAULT) -> PipelineModel:
@@ -93,10 +99,16 @@ def saved_or_trained_model(spark: SparkSession, data_dir: str, kind: str = "fore
     path = model_path(spark, data_dir, kind, cfg=cfg)
     if is_complete(spark, path):
         return dm.load_model(path)
-    return dm.load_model(train_demand_model(spark, data_dir, kind, cfg=cfg).path)
+    trained = train_demand_model(spark, data_dir, kind, cfg=cfg)
+    if trained.model is None:
+        raise ValueError(f"the week before {cfg.run_date} has no training rows to fit a model on")
+    return dm.load_model(trained.path)
 
 
 def _test_predictions(trained: TrainedModel, model: PipelineModel | None = None) -> DataFrame:
+    """The test day's rows with label and prediction; none without a model."""
+    if trained.model is None:
+        return dm.with_label(trained.test).select("snapshot_date", "sku", dm.LABEL_COLUMN, F.lit(0.0).alias("prediction")).limit(0)
     return dm.predict(model or trained.model, dm.with_label(trained.test))
 
 
@@ -124,6 +136,8 @@ def demand_model_train_evaluate(spark: SparkSession, data_dir: str, cfg: RunConf
 def model_error_baselines(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Test-day MAE of the saved forest next to the training-median and last-window baselines."""
     trained = train_demand_model(spark, data_dir, "forest", cfg=cfg)
+    if trained.model is None:
+        return spark.createDataFrame([], "method string, n long, mae double")
     return dm.error_baselines(trained.model, trained.train, trained.test)
 
 
@@ -152,7 +166,7 @@ def model_error_history(spark: SparkSession, data_dir: str, cfg: RunConfig = DEF
 
 def model_save_reload(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     trained = train_demand_model(spark, data_dir, "forest", cfg=cfg)
-    loaded = dm.load_model(trained.path)
+    loaded = trained.model and dm.load_model(trained.path)
     before = _test_predictions(trained).select("snapshot_date", "sku",
                                                F.col("prediction").alias("prediction_saved"))
     after = _test_predictions(trained, loaded).select("snapshot_date", "sku",

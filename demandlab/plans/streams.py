@@ -29,7 +29,7 @@ def _source(data_dir: str, table: str) -> str:
 
 
 def sales_label_stream(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    result, checkpoint = _paths(spark, data_dir, "sales_label", "order_events")
+    result, checkpoint = _paths(spark, data_dir, f"sales_label_{cfg.sale_code}", "order_events")
     facts.run_to_end(facts.sales_label_stream(spark, _source(data_dir, "order_events"), result, checkpoint,
                                               cfg.sale_code))
     return spark.read.parquet(result).select("item_id", "event_date", "units", "events")

@@ -1,7 +1,8 @@
 """Result tables, feature-table storage and CSV exports.
 
-Result tables are replaced, never appended to: each write is an overwrite of
-the whole table. Day-partitioned tables (feature history) are rewritten one
+Result tables are replaced, never appended to. The new rows are first written
+beside the table, so a computation that fails leaves the old table as it was.
+Day-partitioned tables (feature history) are rewritten one
 snapshot_date partition at a time with dynamic partition overwrite, so a
 rerun of a day replaces that day and leaves the others untouched.
 """
@@ -9,10 +10,13 @@ rerun of a day replaces that day and leaves the others untouched.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from demandlab.session import remove_folder
+
 # Result table names by sink mode.
 RESULT_TABLES = {
     "elasticity": "elasticity_curve",
@@ -37,7 +41,11 @@ class ResultSink:
 
     def save(self, frame: DataFrame, mode: str, table: str | None = None) -> str:
         path = self.table_path(mode, table)
-        frame.write.mode("overwrite").parquet(path)
+        staging = f"{path}.{uuid.uuid4().hex}"
+        frame.write.parquet(staging)
+        spark = frame.sparkSession
+        spark.read.schema(frame.schema).parquet(staging).write.mode("overwrite").parquet(path)
+        remove_folder(spark, staging)
         return path
 
     def load(self, spark: SparkSession, mode: str, table: str | None = None) -> DataFrame:

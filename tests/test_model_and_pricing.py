@@ -1,10 +1,13 @@
 import datetime as dt
+import json
 import random
 
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from demandlab.operators import dataset, model as dm, pricing
+from demandlab.operators.leaf_medians import fit_leaf_medians
+from demandlab.session import path_exists
 from demandlab.sources.schemas import FEATURE_SCHEMA
 
 DAY = dt.date(2024, 3, 1)
@@ -47,6 +50,36 @@ def test_forest_beats_the_median_and_survives_a_save(spark, scratch):
     assert joined.where(F.col("prediction") != F.col("again")).count() == 0
 
 
+def test_leaves_hold_the_weighted_medians_of_their_labels(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    rows = [([0.0, 1.0], 1.0, 1.0), ([0.0, 1.0], 9.0, 1.0), ([0.0, 0.0], 5.0, 3.0), ([2.0, 1.0], -4.0, 1.0), ([2.0, 0.0], 7.0, 1.0)]
+    leaved = spark.createDataFrame(rows, "leaf array<double>, label double, w double").withColumn("leaves", array_to_vector("leaf"))
+    # Tree 0: leaf 0 holds 1, 5, 5, 5, 9; leaf 1 no row, so the median of all; leaf 2 holds 0 and 7. Tree 1: 5, 5, 5, 7 and 0, 1, 9.
+    model = fit_leaf_medians(leaved, "label", "w")
+    assert json.loads(model.getOrDefault("medians")) == [[5.0, 5.0, 0.0], [5.0, 1.0]]
+    assert [r.prediction for r in model.transform(leaved).collect()] == [3.0, 3.0, 5.0, 0.5, 2.5]
+
+
+def test_runs_of_other_parameters_have_their_own_model(spark):
+    from conftest import data_dir
+    from demandlab.plans import modelling
+
+    runs = [modelling.DEFAULT, *(modelling.DEFAULT.with_(**x) for x in ({"n": 7}, {"seed": 1}, {"sale_code": 52000000012}))]
+    assert len({modelling.model_path(spark, data_dir("sf0.001"), cfg=cfg) for cfg in runs}) == 4
+    assert len({modelling.result_sink(spark, data_dir("sf0.001"), cfg).root for cfg in runs}) == 4
+
+
+def test_no_training_days_give_no_model_and_no_rows(spark):
+    from conftest import data_dir
+    from demandlab.plans import modelling
+
+    cfg = modelling.DEFAULT.with_(run_date=dt.date(2020, 1, 1))
+    for job in (modelling.demand_model_train_evaluate, modelling.forest_training, modelling.model_error_baselines, modelling.model_save_reload):
+        assert job(spark, data_dir("sf0.001"), cfg=cfg).count() == 0
+    assert not path_exists(spark, modelling.model_path(spark, data_dir("sf0.001"), cfg=cfg))
+
+
 def test_absolute_loss_boosting_beats_the_median(spark):
     train = _planted(spark, [DAY - dt.timedelta(days=k) for k in range(2, 4)], 4)
     test = _planted(spark, [DAY], 5)
@@ -145,6 +178,6 @@ def test_error_history_keeps_one_set_of_rows_per_run_date(spark):
     first = modelling.model_error_history(spark, data_dir("sf0.001")).collect()
     again = modelling.model_error_history(spark, data_dir("sf0.001")).collect()
     for rows in (first, again):
+        rows = [r for r in rows if r.run_date == modelling.DEFAULT.run_date]
         assert sorted(r.method for r in rows) == ["last_window", "model", "training_median"]
-        assert {r.run_date for r in rows} == {modelling.DEFAULT.run_date}
         assert all(r.n > 0 and r.mae >= 0 for r in rows)
