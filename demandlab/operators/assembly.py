@@ -20,6 +20,7 @@ from demandlab.functions.time import date_array, weekday
 from demandlab.operators.catalog import category_peer_feature, item_size
 from demandlab.operators.clicks import click_features
 from demandlab.operators.competitors import COMPETITOR_COLUMNS, competitor_stats
+from demandlab.operators.price_periods import prices_at
 from demandlab.operators.prices import PRICE_COLUMNS, price_as_of
 from demandlab.operators.sales import WINDOW_COLUMNS, sales_windows
 from demandlab.operators.universe import SIZE_COLUMNS
@@ -61,13 +62,16 @@ def feature_columns(blocks) -> list[str]:
 
 def feature_table(inputs: Inputs, items: DataFrame, days: list[dt.date], cfg: RunConfig,
                   blocks=ALL_BLOCKS, extra_blocks: tuple[DataFrame, ...] = (),
-                  reuse_items: bool = True) -> DataFrame:
+                  reuse_items: bool = True, stored_sums: DataFrame | None = None,
+                  price_periods: DataFrame | None = None) -> DataFrame:
     """Build the feature rows of ``items``' SKUs for every day in ``days``.
 
     ``items`` is an item-level universe (sku, item_id, sizes); SKUs whose
     item_id is NULL are kept with NULL features. ``extra_blocks`` are caller
     frames keyed by (snapshot_date, sku), at most one row per key, whose other
-    columns are appended after the built-in ones.
+    columns are appended after the built-in ones. ``stored_sums`` and
+    ``price_periods`` are stored tables that stand in for the order log and the
+    price log.
     """
     chosen = set(check_blocks(blocks))
     days = sorted(set(days))
@@ -80,21 +84,22 @@ def feature_table(inputs: Inputs, items: DataFrame, days: list[dt.date], cfg: Ru
         skus = skus.join(item_size(items), "sku", "left")
     if "category_peers" in chosen:
         skus = skus.join(category_peer_feature(inputs.nav_categories(), items), "sku", "left")
+    effect = None if price_periods is None else prices_at(price_periods, days)
     static_prices = "price" in chosen and len(days) == 1
     if static_prices:
         # For one day the prices are static per SKU, and that block's day is a
         # constant the optimizer drops from the join keys. Joining it here, on
         # sku before the fan-out, keeps the wide rows from being re-partitioned
         # on sku alone and then back on (snapshot_date, sku).
-        skus = skus.join(price_as_of(inputs.price_changes(), items, days).drop("snapshot_date"), "sku", "left")
+        skus = skus.join(price_as_of(inputs.price_changes(), items, days, effect).drop("snapshot_date"), "sku", "left")
     frame = skus.withColumn("snapshot_date", F.explode(date_array(days)))
 
     wanted_sales = [c for b in ("sales", "trailing_sales") if b in chosen for c in BLOCK_COLUMNS[b]]
     if wanted_sales:
-        sums = sales_windows(inputs.order_events(), items, days, cfg.n, cfg.sale_code)
+        sums = sales_windows(inputs.order_events(), items, days, cfg.n, cfg.sale_code, stored_sums=stored_sums)
         frame = frame.join(sums.select(*KEYS, *wanted_sales), KEYS, "left")
     if "price" in chosen and not static_prices:
-        frame = frame.join(price_as_of(inputs.price_changes(), items, days), KEYS, "left")
+        frame = frame.join(price_as_of(inputs.price_changes(), items, days, effect), KEYS, "left")
     if "competitor" in chosen:
         frame = frame.join(competitor_stats(inputs.competitor_quotes(), items, days), KEYS, "left")
     if "clicks" in chosen:

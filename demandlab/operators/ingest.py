@@ -57,16 +57,21 @@ def ingest_order_events(spark: SparkSession, order_events: DataFrame, clean_path
 
 def late_sale_days(order_events: DataFrame, sale_code: int, n: int, first_day: dt.date,
                    last_day: dt.date, build_times: DataFrame | None = None,
-                   default_build_hour: int = 6) -> DataFrame:
+                   default_build_hour: int = 6, since: dt.datetime | None = None) -> DataFrame:
     """Snapshot days with sale events loaded after the day was built.
 
     A sale row is late for day D when it lies in one of D's closed windows
     (label or trailing window 4) and its load time is after D's build time:
     the recorded ``built_at`` of D in ``build_times`` (snapshot_date,
-    built_at), else D+1 at ``default_build_hour``:00.
+    built_at), else D+1 at ``default_build_hour``:00. With ``since``, only rows
+    loaded after it are looked at.
+
+    Rows are held against the build times (one row per day) where they are
+    read, so only late ones are shuffled to remove repeated copies.
     """
-    sales = distinct_events(order_events.where(F.col("action_type_id") == F.lit(sale_code))
-                            .select("event_id", "event_ts", "loaded_at"))
+    sales = order_events.where(F.col("action_type_id") == F.lit(sale_code)).select("event_id", "event_ts", "loaded_at")
+    if since is not None:
+        sales = sales.where(F.col("loaded_at") > F.lit(since).cast("timestamp_ntz"))
     ts = F.col("event_ts")
     on_midnight = at_midnight(ts)
     last = 4 * n + 1
@@ -76,15 +81,13 @@ def late_sale_days(order_events: DataFrame, sale_code: int, n: int, first_day: d
               .withColumn("snapshot_date", F.date_add(F.to_date(ts), F.col("offset")))
               .where(F.col("snapshot_date").between(F.lit(first_day).cast("date"),
                                                     F.lit(last_day).cast("date"))))
-    default_build = F.timestamp_add("HOUR", F.lit(24 + default_build_hour),
-                                    F.col("snapshot_date").cast("timestamp_ntz"))
+    build = F.timestamp_add("HOUR", F.lit(24 + default_build_hour),
+                            F.col("snapshot_date").cast("timestamp_ntz"))
     if build_times is not None:
         latest = build_times.groupBy("snapshot_date").agg(F.max("built_at").alias("built_at"))
-        fanned = fanned.join(latest, "snapshot_date", "left")
-        build = F.coalesce(F.col("built_at").cast("timestamp_ntz"), default_build)
-    else:
-        build = default_build
-    return (fanned.where(F.col("loaded_at") > build)
+        fanned = fanned.join(F.broadcast(latest), "snapshot_date", "left")
+        build = F.coalesce(F.col("built_at").cast("timestamp_ntz"), build)
+    return (fanned.where(F.col("loaded_at") > build).dropDuplicates(["event_id", "snapshot_date"])
             .groupBy("snapshot_date")
             .agg(F.count(F.lit(1)).alias("late_events"), F.max("loaded_at").alias("latest_load")))
 

@@ -80,10 +80,13 @@ def latest_price_per_item(price_changes: DataFrame, day: dt.date) -> DataFrame:
     return _as_double(rows.select("item_id", "moment", "start_price", "base_price", "web_price"))
 
 
-def price_as_of(price_changes: DataFrame, items: DataFrame, days: list[dt.date]) -> DataFrame:
-    """(snapshot_date, sku) -> prices of the SKU's smallest item that has a price row."""
+def price_as_of(price_changes: DataFrame, items: DataFrame, days: list[dt.date], effect: DataFrame | None = None) -> DataFrame:
+    """(snapshot_date, sku) -> prices of the SKU's smallest item that has a price row.
+
+    ``effect`` may hold the items' prices on ``days`` where they are known already; the price log is not read then.
+    """
     keys = items.where(F.col("item_id").isNotNull()).select("item_id", "sku")
-    effect = prices_in_effect(price_changes, days)
+    effect = prices_in_effect(price_changes, days) if effect is None else effect
     joined = effect.join(keys, "item_id", "inner")
     smallest_item = F.min_by(F.struct(*[F.col(c) for c in PRICE_COLUMNS]), F.col("item_id")).alias("p")
     if len(set(days)) == 1:

@@ -37,10 +37,15 @@ def read_build_log(spark: SparkSession, path: str) -> DataFrame | None:
 
 def days_to_refresh(spark: SparkSession, tables: Inputs, cfg: RunConfig, log_path: str,
                     span: tuple[dt.date, dt.date]) -> list[dt.date]:
-    """Yesterday, the days of runs missed since the last one, and days that gained sale events after their build."""
+    """Yesterday, the days of runs missed since the last one, and days that gained sale events after their build.
+
+    Every run rebuilds all days that are stale by then, so only rows loaded
+    since the newest load of an earlier run can make further ones stale.
+    """
     log = read_build_log(spark, log_path)
+    since = None if log is None else log.agg(F.max("loaded_through")).first()[0]
     read = None if log is None else log.select("snapshot_date", F.col("loaded_through").alias("built_at"))
-    late = late_sale_days(tables.order_events(), cfg.sale_code, cfg.n, span[0], min(span[1], cfg.snapshot(2)), read)
+    late = late_sale_days(tables.order_events(), cfg.sale_code, cfg.n, span[0], min(span[1], cfg.snapshot(2)), read, since=since)
     days = {r["snapshot_date"] for r in late.select("snapshot_date").collect()}
     days.add(cfg.snapshot(1))
     last = log.where(F.col("run_date") < F.lit(cfg.run_date)).agg(F.max("run_date")).first()[0] if log is not None else None
@@ -51,12 +56,17 @@ def days_to_refresh(spark: SparkSession, tables: Inputs, cfg: RunConfig, log_pat
 
 def refresh(spark: SparkSession, tables: Inputs, items: DataFrame, cfg: RunConfig,
             history_path: str, log_path: str, days: list[dt.date],
-            build_time: dt.datetime | None = None) -> DataFrame:
-    """Rebuild ``days`` into the history, log them, and return the stored history."""
+            build_time: dt.datetime | None = None, loaded_through: dt.datetime | None = None,
+            stored_sums: DataFrame | None = None, price_periods: DataFrame | None = None) -> DataFrame:
+    """Rebuild ``days`` into the history, log them, and return the stored history.
+
+    With stored sums, the newest load time that they hold, and price periods,
+    neither the order log nor the price log is read.
+    """
     # Taken before the build: what is loaded while it runs counts as late.
     built_at = build_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    loaded_through = tables.order_events().agg(F.max("loaded_at")).first()[0]
-    frame = feature_table(tables, items, days, cfg)
+    loaded_through = loaded_through or tables.order_events().agg(F.max("loaded_at")).first()[0]
+    frame = feature_table(tables, items, days, cfg, stored_sums=stored_sums, price_periods=price_periods)
     write_days(frame, history_path)
     log = spark.createDataFrame([(d, built_at, cfg.run_date, loaded_through) for d in days], BUILD_LOG_SCHEMA)
     log.write.mode("append").parquet(log_path)

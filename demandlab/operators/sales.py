@@ -25,7 +25,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlab.functions.time import at_midnight
+from demandlab.functions.time import at_midnight, lit_date
 
 WINDOW_COLUMNS = ["sales_n", "sales_2n", "sales_3n", "sales_4n"]
 SALES_COLUMNS = ["sales", *WINDOW_COLUMNS]
@@ -73,10 +73,13 @@ def daily_sale_partials(order_events: DataFrame, sale_code: int, days: list[dt.d
                         n: int) -> DataFrame:
     """Sum and row count of distinct sale events per (item, date, at-midnight)."""
     lo, hi = event_span(days, n)
-    sales = distinct_events(
-        sale_events(order_events, sale_code, lo, hi).select("event_id", "item_id", "event_ts", "qty"))
+    return partial_sums(sale_events(order_events, sale_code, lo, hi))
+
+
+def partial_sums(sales: DataFrame) -> DataFrame:
+    """Sum and row count of the distinct events among sale rows per (item, date, at-midnight)."""
     ts = F.col("event_ts")
-    return (sales
+    return (distinct_events(sales.select("event_id", "item_id", "event_ts", "qty"))
             .groupBy("item_id", F.to_date(ts).alias("event_date"), at_midnight(ts).alias("at_midnight"))
             .agg(F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("rows")))
 
@@ -101,14 +104,19 @@ def _in_label(offset: Column, closed: bool) -> Column:
 
 
 def sales_windows(order_events: DataFrame, items: DataFrame, days: list[dt.date], n: int,
-                  sale_code: int, closed: bool = True) -> DataFrame:
+                  sale_code: int, closed: bool = True, stored_sums: DataFrame | None = None) -> DataFrame:
     """Label and trailing sums per (snapshot_date, sku) for every given day.
 
     Besides the five sums, ``label_rows`` and ``window_rows`` count the sale
     rows (NULL quantities included) in the label window and in window 4, so
-    callers can tell "no sale row" from "only NULL quantities".
+    callers can tell "no sale row" from "only NULL quantities". With
+    ``stored_sums`` (see ``sale_sums``) the order log is not read.
     """
-    partials = daily_sale_partials(order_events, sale_code, days, n)
+    if stored_sums is None:
+        partials = daily_sale_partials(order_events, sale_code, days, n)
+    else:
+        lo, hi = event_span(days, n)
+        partials = stored_sums.where(F.col("event_date").between(lit_date(lo.date()), lit_date(hi.date())))
     keys = items.where(F.col("item_id").isNotNull()).select("item_id", "sku")
     offset = F.col("offset")
     fanned = (partials.join(keys, "item_id", "inner")

@@ -1,6 +1,6 @@
-"""DuckDB SQL stating what the ingest and stale-day jobs return."""
+"""DuckDB SQL stating what the ingest, stale-day and price-period jobs return."""
 
-from demandlab.plans.features_sql import SALE_CODE
+from demandlab.plans.features_sql import PRICE_LOG, SALE_CODE
 
 ORDER_EVENTS_INGEST_SQL = """
 SELECT DISTINCT event_id, item_id, event_ts, CAST(event_ts AS DATE) AS event_date, action_type_id, qty, loaded_at
@@ -21,3 +21,12 @@ FROM days d JOIN sales s
                         AND CAST(d.snapshot_date AS TIMESTAMP) - INTERVAL 1 DAY)
  AND s.loaded_at > CAST(d.snapshot_date AS TIMESTAMP) + INTERVAL 30 HOUR
 GROUP BY d.snapshot_date"""
+
+
+PRICE_VALIDITY_HISTORY_SQL = f"""WITH {PRICE_LOG}
+SELECT item_id, moment AS valid_from, lead(moment) OVER (PARTITION BY item_id ORDER BY moment) AS valid_to,
+       CAST(start_price AS DOUBLE) AS start_price, CAST(base_price AS DOUBLE) AS base_price, CAST(web_price AS DOUBLE) AS web_price
+FROM (SELECT p.*, row_number() OVER (PARTITION BY p.item_id, p.moment
+              ORDER BY p.start_price DESC NULLS LAST, p.web_price DESC NULLS LAST, p.base_price DESC NULLS LAST) AS rn
+      FROM price_log p) x
+WHERE rn = 1"""

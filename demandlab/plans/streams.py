@@ -13,7 +13,7 @@ from demandlab.sources.tables import stream_source
 from demandlab.streaming import facts
 
 
-def _paths(spark: SparkSession, data_dir: str, name: str, source: str) -> tuple[str, str]:
+def stored_stream(spark: SparkSession, data_dir: str, name: str, source: str) -> tuple[str, str]:
     """Table and checkpoint of a stream, kept from session to session.
 
     A folder gains files, and the stream goes on. A table that is one file can
@@ -29,14 +29,14 @@ def _source(data_dir: str, table: str) -> str:
 
 
 def sales_label_stream(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    result, checkpoint = _paths(spark, data_dir, f"sales_label_{cfg.sale_code}", "order_events")
+    result, checkpoint = stored_stream(spark, data_dir, f"sales_label_{cfg.sale_code}", "order_events")
     facts.run_to_end(facts.sales_label_stream(spark, _source(data_dir, "order_events"), result, checkpoint,
                                               cfg.sale_code))
     return spark.read.parquet(result).select("item_id", "event_date", "units", "events")
 
 
 def price_log_stream_latest(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    result, checkpoint = _paths(spark, data_dir, f"price_latest_{cfg.run_date}", "price_changes")
+    result, checkpoint = stored_stream(spark, data_dir, f"price_latest_{cfg.run_date}", "price_changes")
     as_of = dt.datetime.combine(cfg.run_date, dt.time())
     facts.run_to_end(facts.price_log_stream_latest(spark, _source(data_dir, "price_changes"), result,
                                                    checkpoint, as_of))
@@ -44,7 +44,7 @@ def price_log_stream_latest(spark: SparkSession, data_dir: str, cfg: RunConfig =
 
 
 def competitor_quotes_stream_daily(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    result, checkpoint = _paths(spark, data_dir, "competitor_daily", "competitor_quotes")
+    result, checkpoint = stored_stream(spark, data_dir, "competitor_daily", "competitor_quotes")
     facts.run_to_end(facts.competitor_quotes_stream_daily(spark, _source(data_dir, "competitor_quotes"),
                                                           result, checkpoint))
     return spark.read.parquet(result).select("item_id", "quote_date", "competitor_qty", "min_price",
@@ -52,6 +52,6 @@ def competitor_quotes_stream_daily(spark: SparkSession, data_dir: str, cfg: RunC
 
 
 def click_features_stream(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    result, checkpoint = _paths(spark, data_dir, "click_features", "site_events")
+    result, checkpoint = stored_stream(spark, data_dir, "click_features", "site_events")
     facts.run_to_end(facts.click_features_stream(spark, _source(data_dir, "site_events"), result, checkpoint))
     return spark.read.parquet(result).select("event_date", "sku", "views_qty", "cart_qty")

@@ -85,6 +85,17 @@ TABLES = {
     "site_events": SITE_EVENTS,
 }
 
+# Stored periods of prices; ``ends`` is the month of valid_to, or "open".
+PRICE_PERIODS = _fields(
+    ("item_id", T.LongType()),
+    ("valid_from", T.TimestampNTZType()),
+    ("valid_to", T.TimestampNTZType()),
+    ("start_price", MONEY),
+    ("web_price", T.DecimalType(38, 6)),
+    ("base_price", MONEY),
+    ("ends", T.StringType()),
+)
+
 # Column list and types of the wide feature table, in output order.
 FEATURE_COLUMNS = [
     ("snapshot_date", T.DateType()),

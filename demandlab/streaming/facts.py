@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from demandlab.operators.clicks import click_features
 from demandlab.operators.competitors import daily_quote_stats
+from demandlab.operators.price_periods import merge_price_rows
 from demandlab.operators.prices import price_rows
 from demandlab.operators.sales import daily_item_sales
 from demandlab.sources import schemas
@@ -69,6 +70,13 @@ def price_log_stream_latest(spark: SparkSession, source: str, result: str, check
     return _start(aggregate, checkpoint, sink, available_now)
 
 
+def price_periods_stream(spark: SparkSession, source: str, result: str, checkpoint: str, available_now: bool = True,
+                         max_files: int | None = None) -> StreamingQuery:
+    """The stored table of price periods, kept current as rows of the price log arrive; no state is held."""
+    rows = price_rows(read_stream(spark, source, "price_changes", max_files))
+    return _start(rows, checkpoint, lambda b, k: merge_price_rows(b, k, result), available_now)
+
+
 def competitor_quotes_stream_daily(spark: SparkSession, source: str, result: str, checkpoint: str,
                                    available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Quote count and min/mean/max price per (item_id, quote_date)."""

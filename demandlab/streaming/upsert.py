@@ -1,4 +1,4 @@
-"""Upserting a micro-batch of changed aggregates into a stored table.
+"""Replacing partitions of a stored table from micro-batches.
 
 Streaming aggregations in update mode emit, per micro-batch, the full new
 value of every key that changed. ``upsert_partitions`` rewrites only the
@@ -10,24 +10,44 @@ micro-batch from its staging folder and does not look at the damaged table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from demandlab.session import path_exists, remove_folder
+from demandlab.session import is_complete, mark_complete, path_exists, remove_folder
 
 
-def upsert_partitions(batch: DataFrame, batch_id: int, path: str, keys: list[str], partition_column: str) -> None:
-    spark, staging = batch.sparkSession, f"{path}.staging/{batch_id}"
-    replayed = path_exists(spark, staging + "/_SUCCESS")
+def replace_partitions(spark: SparkSession, merged: Callable[[], DataFrame], batch_id: int, path: str, partition_column: str,
+                       schema: T.StructType) -> None:
+    """Put the rows of ``merged`` in place of the partitions they belong to.
+
+    A staging folder that an earlier run left behind is read once, to finish
+    what that run began; it is then marked and no longer counts.
+    """
+    staging = f"{path}.staging/{batch_id}"
+    replayed = path_exists(spark, staging + "/_SUCCESS") and not is_complete(spark, staging)
     if not replayed:
-        touched = [row[0] for row in batch.select(partition_column).distinct().collect()]
-        merged = batch
-        if path_exists(spark, path):
-            stored = spark.read.schema(batch.schema).parquet(path).where(F.col(partition_column).isin(touched))
-            merged = stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(staging)
-    (spark.read.schema(batch.schema).parquet(staging)
+        merged().write.mode("overwrite").parquet(staging)
+    (spark.read.schema(schema).parquet(staging)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_column).parquet(path))
-    if not replayed:
+    if replayed:
+        mark_complete(spark, staging)
+    else:
         remove_folder(spark, staging)
+
+
+def upsert_partitions(batch: DataFrame, batch_id: int, path: str, keys: list[str], partition_column: str) -> None:
+    """Put the batch's rows in place of the stored ones of equal ``keys``."""
+    spark = batch.sparkSession
+
+    def merged() -> DataFrame:
+        if not path_exists(spark, path):
+            return batch
+        touched = [row[0] for row in batch.select(partition_column).distinct().collect()]
+        stored = spark.read.schema(batch.schema).parquet(path).where(F.col(partition_column).isin(touched))
+        return stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+
+    replace_partitions(spark, merged, batch_id, path, partition_column, batch.schema)

@@ -55,7 +55,7 @@ def test_every_run_date_stays_in_the_error_history(spark):
 
 def test_refresh_settles_and_fills_missed_days(spark):
     folder = data_dir("sf0.001")
-    log = store(spark, folder, "refreshed_history_builds")
+    _, log = incremental.refreshed_history_paths(spark, folder)
 
     def built(day):
         before = spark.read.parquet(log).count() if day > dt.date(2026, 12, 20) else 0
