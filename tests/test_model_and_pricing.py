@@ -111,6 +111,34 @@ def test_sweep_hand_case_and_optimum(spark):
     assert (best.uplift_pct, best.predicted_sales, round(best.profit, 6), best.at_grid_edge) == (35, 7, 525.0, False)
 
 
+def test_best_prices_between_steps_match_a_fine_search(spark):
+    train = _planted(spark, [DAY], 6)
+    fill = dataset.fill_values(dataset.fill_label(train))
+    model = dm.fit_demand_model(train, fill, dm.forest(seed=3, num_trees=5, max_depth=5))
+    features = _planted(spark, [DAY], 7).where("sku < 12").withColumn(
+        "base_price", F.when(F.col("sku") == 3, F.col("web_price") * 3).otherwise(F.col("base_price")))
+    got = {r.sku: r for r in pricing.best_price_between_steps(features, model).collect()}
+    fine = features.withColumn("now", F.col("web_price")).withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(4000)))).withColumn(
+        "web_price", F.col("now") * (1 + F.col("k") / 4000))
+    searched = {r.sku: (r.best, r.now) for r in pricing.score_grid(fine, model).groupBy("sku").agg(F.max("profit").alias("best"), F.max("now").alias("now")).collect()}
+    assert set(got) == set(searched)
+    for sku, (best, now) in searched.items():
+        assert now <= got[sku].web_price <= 2 * now and got[sku].profit >= best
+        # The search comes within one of its steps of the best price.
+        assert got[sku].profit <= best + max(got[sku].predicted_sales, 1) * now / 4000 + 1e-6
+    again = features.drop("web_price").join(spark.createDataFrame([(k, r.web_price) for k, r in got.items()], "sku long, web_price double"), "sku")
+    assert {r.sku: r.profit for r in pricing.score_grid(again, model).collect()} == {k: r.profit for k, r in got.items()}
+
+
+def test_best_prices_are_never_below_the_published_ones(spark):
+    from conftest import data_dir
+    from demandlab.plans import pricing as jobs
+
+    rows = jobs.best_price_between_steps(spark, data_dir("sf0.001")).collect()
+    assert len(rows) == jobs.optimal_price_publish(spark, data_dir("sf0.001")).count() > 0
+    assert all(r.profit >= r.grid_profit for r in rows)
+
+
 def test_optimum_ties_go_to_the_lowest_uplift(spark):
     curve = spark.createDataFrame([(1, 5, 10.0, 1, 50.0), (1, 3, 9.0, 1, 50.0), (1, 100, 20.0, 0, 0.0),
                                    (2, 100, 20.0, 1, 60.0), (2, 0, 10.0, 1, 10.0)],
