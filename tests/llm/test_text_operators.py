@@ -1,5 +1,7 @@
 """Languages, decontamination, tokens, packing, quality, shards, URLs and personal data on small made-up rows."""
 
+import hashlib
+import re
 import zlib
 
 import numpy as np
@@ -150,6 +152,46 @@ def test_every_word_behind_a_pattern_is_a_candidate(documents):
     assert [x for x, by_form in got if not by_form] == ["jane.doe(at)mail"] and len(got) == 19
 
 
+def test_revealed_identifiers_lead_to_further_patterns(documents):
+    # Addresses are made up for the test. "reach me" stands before no known form, only before what "write to" reveals.
+    texts = [f"please write to person{k}@mail.example now" for k in range(200)]
+    texts += [f"please write to user-{word}(at)mail now" for word in WORDS[:9]] + [f"you reach me user-{word}(at)mail here" for word in WORDS[:9]]
+    texts += ["you reach me jane(at)mail here", "my friends and me went home"]
+    got = {r.doc_id: [(x.value, x.by_form) for x in r.spans] for r in personal_data.find_personal_data(documents(*texts)).collect()}
+    assert got[200] == [(f"user-{WORDS[0]}(at)mail", False)] and got[218] == [("jane(at)mail", False)] and got[219] == []
+
+
+def test_seeds_side_by_side_and_after_long_words(documents):
+    # Addresses are made up for the test.
+    texts = [f"{'x' * 90} write to a{k}@mail.example b{k}@mail.example" for k in range(9)] + ["y write to jane(at)mail"]
+    got = {r.doc_id: [x.value for x in r.spans] for r in personal_data.find_personal_data(documents(*texts)).collect()}
+    assert got[9] == ["jane(at)mail"] and got[0] == ["a0@mail.example", "b0@mail.example"]
+
+
+BASE_FORMS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+
+def base_spans(text):
+    """kind:start:end of every match that passes its check, by plain search."""
+    def luhn(digits):
+        return sum(sum(divmod(2 * int(d), 10)) if k % 2 else int(d) for k, d in enumerate(reversed(digits))) % 10 == 0
+    for kind, form in BASE_FORMS.items():
+        for match in re.finditer(form, text or ""):
+            digits = re.sub("[^0-9]", "", match[0])
+            if {"email": True, "ip": kind == "ip" and max(map(int, match[0].split("."))) < 256, "card": 16 <= len(digits) <= 19 and luhn(digits),
+                    "phone": 8 <= len(digits) <= 15}[kind]:
+                yield f"{kind}:{match.start()}:{match.end()}"
+
+
+def test_known_forms_in_the_given_documents(spark):
+    rows = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").select("doc_id", "text").collect()
+    want = {r.doc_id: hashlib.sha256(",".join(base_spans(r.text)).encode()).hexdigest() for r in rows}
+    got = jobs.personal_data_spans(spark, data_dir("sf0.001")).collect()
+    assert {r.doc_id: r.base_sha256 for r in got} == want and sum(r.n_email for r in got) > 0
+
+
 def test_known_forms_are_checked(documents):
     # Numbers are made up for the test; the first card number passes the Luhn test.
     text = "é 1.2.3.400 1.2.3.4, 4111 1111 1111 1111, 4111111111111112, +49 (30) 1234-567 x +1 2"
