@@ -125,11 +125,14 @@ def _related_order(texts: pa.Array, lengths: np.ndarray, rarity: np.ndarray, usu
     asked = row[term[often]]
     asked_bounds = np.searchsorted(text[often], np.arange(len(texts) + 1))
     rare = np.flatnonzero(~often & (held[term] > 1))
-    by_term = rare[np.argsort(term[rare], kind="stable")]
+    by_term = rare[np.argsort(term[rare] * len(texts) + text[rare])]
     posted, posted_weight = text[by_term], weight[by_term]
-    low, size = np.searchsorted(term[by_term], term[rare]), held[term[rare]]
+    lists = np.where(common, 0, np.where(held > 1, held, 0))
+    low, size = (np.cumsum(lists) - lists)[term[rare]], held[term[rare]]
     bounds = np.searchsorted(text[rare], np.arange(len(texts) + 1))
 
+    shares = (np.diff(bounds) > 0) | (np.diff(asked_bounds) > 0)
+
     def scores(seed: int) -> np.ndarray:
         """BM25 of every document for all words of the seed."""
         own = slice(bounds[seed], bounds[seed + 1])
@@ -151,7 +154,8 @@ def _related_order(texts: pa.Array, lengths: np.ndarray, rarity: np.ndarray, usu
             following += 1
         seed = following
         take(seed)
-        while seed is not None and (room := -filled % WINDOW):
+        # A document that shares no word with others has no neighbours to look for.
+        while seed is not None and shares[seed] and (room := -filled % WINDOW):
             near = _best_first(scores(seed) * unused)
             seed = None
             for doc in near:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 import zlib
 
 import numpy as np
@@ -192,6 +193,13 @@ def test_known_forms_in_the_given_documents(spark):
     assert {r.doc_id: r.base_sha256 for r in got} == want and sum(r.n_email for r in got) > 0
 
 
+def test_documents_without_neighbours_take_no_time():
+    texts = pa.array([None, "", " "] * 60_000 + [f"word{k}" for k in range(20_000)])
+    began = time.monotonic()
+    order = packing._related_order(texts, np.ones(len(texts), np.int64), np.ones(1 << 18), 1.0)
+    assert sorted(order) == list(range(len(texts))) and time.monotonic() - began < 30
+
+
 def test_known_forms_are_checked(documents):
     # Numbers are made up for the test; the first card number passes the Luhn test.
     text = "é 1.2.3.400 1.2.3.4, 4111 1111 1111 1111, 4111111111111112, +49 (30) 1234-567 x +1 2"
