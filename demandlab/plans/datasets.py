@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from demandlab.config import RunConfig
 from demandlab.operators import dataset, stats
-from demandlab.plans.common import DEFAULT, HISTORY_OFFSETS, TRAINING_OFFSETS, materialized, store, yesterday
+from demandlab.operators.day_summaries import SUMMARY_SCHEMA, day_summaries, medians_of_spans
+from demandlab.operators.model import PREDICTORS
+from demandlab.plans.common import (DEFAULT, HISTORY_OFFSETS, SPAN_OFFSETS, TRAINING_OFFSETS, input_version, materialized, store,
+                                    yesterday)
 from demandlab.plans.features import build_training_features, training_universe
 from demandlab.sources.schemas import FEATURE_NAMES, FEATURE_SCHEMA
-from demandlab.sources.sinks import export_csv, read_csv
+from demandlab.session import path_exists
+from demandlab.sources.sinks import export_csv, read_csv, read_days, write_days
 
 
 def label_segments(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
@@ -67,6 +71,21 @@ def column_modes(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -
     return stats.modes(frame, stats.text_columns(frame))
 
 
+def rolling_predictor_medians(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Medians of every predictor over each week of the event span, from summaries stored for each day.
+
+    Days that have a summary made from the same tables are not built again.
+    """
+    path = store(spark, data_dir, "day_summaries", f"n{cfg.n}-sale{cfg.sale_code}", input_version(spark, data_dir))
+    wanted = cfg.snapshots(SPAN_OFFSETS)
+    known = {r[0] for r in read_days(spark, path, SUMMARY_SCHEMA).select("snapshot_date").distinct().collect()} if path_exists(spark, path) else set()
+    missing = [(cfg.run_date - day).days for day in wanted if day not in known]
+    if missing:
+        write_days(day_summaries(build_training_features(spark, data_dir, missing, cfg=cfg), PREDICTORS), path)
+    weeks = {wanted[k]: wanted[k - 6:k + 1] for k in range(6, len(wanted))}
+    return medians_of_spans(read_days(spark, path, SUMMARY_SCHEMA), weeks)
+
+
 def imputed_features(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     filled, _ = dataset.impute(materialized(build_training_features(spark, data_dir, cfg=cfg)))
     return filled.select("snapshot_date", "sku", "sales", "sales_n", "sales_4n", "web_price", "weight",
