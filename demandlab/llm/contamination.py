@@ -19,6 +19,7 @@ from demandlab.llm.batches import slices
 from demandlab.llm.words import Words, words_of
 
 WINDOW = 10
+SHORTEST = 5
 BLOCK_BYTES = 16 << 20
 _RUNS = "array<struct<item_id:string,item_word:long,doc_word:long,n_words:long>>"
 _RUN = pa.struct([("item_id", pa.string()), ("item_word", pa.int64()), ("doc_word", pa.int64()), ("n_words", pa.int64())])
@@ -60,15 +61,15 @@ class SuffixArray:
 
 
 class Benchmark:
-    """The test suffixes of a block of benchmark items: ``window`` words each, or a whole shorter item."""
+    """The test suffixes of a block of benchmark items: ``window`` words each, or a whole item of fewer, ``shortest`` at least."""
 
-    def __init__(self, item_ids: list[str], texts: pa.Array, window: int):
+    def __init__(self, item_ids: list[str], texts: pa.Array, window: int, shortest: int = 1):
         words = words_of(texts)
         self.ids, self.hashes = item_ids, np.concatenate((words.hashes, np.zeros(window, np.uint64)))
         end = np.repeat(words.bounds[1:], words.counts)
         start = np.repeat(words.bounds[:-1], words.counts)
         at = np.arange(len(words.hashes))
-        self.at = np.flatnonzero((at + window <= end) | (at == start))
+        self.at = np.flatnonzero((at + window <= end) | (at == start) & (end - start >= shortest))
         self.item = np.repeat(np.arange(len(item_ids)), words.counts)[self.at]
         self.word = self.at - start[self.at]
         self.length = np.minimum(end[self.at] - self.at, window)
@@ -111,7 +112,7 @@ class Benchmark:
         return np.stack((place[first], item[first], word[first], place[last] - place[first] + length[last]), axis=1)
 
 
-def _blocks(spark: SparkSession, benchmark: DataFrame, window: int) -> list:
+def _blocks(spark: SparkSession, benchmark: DataFrame, window: int, shortest: int = 1) -> list:
     """The benchmark's suffixes as broadcasts of about ``BLOCK_BYTES`` of text each, read one after another."""
     blocks, ids, texts, size = [], [], [], 0
     for item_id, text in benchmark.where("text is not null").toLocalIterator():
@@ -119,10 +120,10 @@ def _blocks(spark: SparkSession, benchmark: DataFrame, window: int) -> list:
         texts.append(text)
         size += len(text)
         if size >= BLOCK_BYTES:
-            blocks.append(spark.sparkContext.broadcast(Benchmark(ids, pa.array(texts, pa.string()), window)))
+            blocks.append(spark.sparkContext.broadcast(Benchmark(ids, pa.array(texts, pa.string()), window, shortest)))
             ids, texts, size = [], [], 0
     if ids or not blocks:
-        blocks.append(spark.sparkContext.broadcast(Benchmark(ids, pa.array(texts, pa.string()), window)))
+        blocks.append(spark.sparkContext.broadcast(Benchmark(ids, pa.array(texts, pa.string()), window, shortest)))
     return blocks
 
 
@@ -185,8 +186,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                      item_text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """The documents, all columns, without those that hold a match of any benchmark item."""
+                      item_text_col: str = "text", window: int = WINDOW, shortest: int = SHORTEST) -> DataFrame:
+    """The documents, all columns, without those that hold a match of any benchmark item.
+
+    Items of fewer than ``shortest`` words, such as "yes", stand in ordinary text and remove nothing. Null texts and
+    texts without words stay; rows that repeat stay or go together.
+    """
 
     def clean(block):
         def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,6 +204,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
                     yield part.filter(pa.array(stays))
         return keep
 
-    for block in _blocks(docs.sparkSession, _items(benchmark, item_col, item_text_col), window):
+    for block in _blocks(docs.sparkSession, _items(benchmark, item_col, item_text_col), window, shortest):
         docs = docs.mapInArrow(clean(block), docs.schema)
     return docs

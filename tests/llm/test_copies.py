@@ -49,6 +49,12 @@ def test_near_copies_match_brute_force(documents):
     assert drop_near_copies(documents(*texts)).count() == len({r.class_id for r in got.values()})
 
 
+def test_missing_and_shared_ids_lose_no_link(documents):
+    texts = [f"{PASSAGE} {PASSAGE} {PASSAGE} {k}" for k in range(12)]
+    assert {r.links for r in near_copies(documents(*texts, ids=[None] * 6 + [7] * 6)).collect()} == {11}
+    assert {r.links for r in near_copies(documents(*texts, ids=[None] * 12)).collect()} == {11}
+
+
 def test_a_crowded_node_loses_no_link(documents, monkeypatch):
     monkeypatch.setattr("demandlab.llm.near_copies.BLOCK", 8)
     docs = documents(*[f"{PASSAGE} {PASSAGE} {PASSAGE} {k}" for k in range(60)])

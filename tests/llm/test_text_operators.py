@@ -193,6 +193,12 @@ def test_known_forms_in_the_given_documents(spark):
     assert {r.doc_id: r.base_sha256 for r in got} == want and sum(r.n_email for r in got) > 0
 
 
+def test_very_short_items_remove_nothing(spark, documents):
+    items = spark.createDataFrame([(1, "yes"), (2, "the river runs past old")], "item_id int, text string")
+    left = contamination.drop_contaminated(documents("Yes indeed", PASSAGE, None, ""), items)
+    assert sorted(r.doc_id for r in left.collect()) == [0, 2, 3]
+
+
 def test_documents_without_neighbours_take_no_time():
     texts = pa.array([None, "", " "] * 60_000 + [f"word{k}" for k in range(20_000)])
     began = time.monotonic()
