@@ -145,13 +145,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     task holds a whole large node, and no row is made per pair.
     """
     length = prefix_length(similarity, trees, depth, recall)
+    row_key = lambda text_hash: F.xxhash64(F.col("doc_id").isNull(), "doc_id", text_hash)
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     labelled = source.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
         _labels(words, trees, length),
         "doc_id long, text_hash long, h1 long, h2 long, has_words boolean, nodes array<long>").checkpoint()
     texts = (labelled.where("has_words").groupBy("h1", "h2")
              .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.min("nodes").alias("nodes"),
-                  F.min(F.struct("doc_id", "text_hash")).alias("row"))
+                  F.min(row_key("text_hash")).alias("row_key"))
              .withColumn("text_id", F.monotonically_increasing_id()).checkpoint())
     meeting = texts.select("text_id", F.posexplode("nodes").alias("tree", "node"))
     crowded = (meeting.groupBy("tree", "node").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -160,11 +161,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     places = (meeting.join(crowded, ["tree", "node"]).withColumn("block", block)
               .groupBy("text_id").agg(F.collect_list(F.struct("tree", "node", "block", "blocks")).alias("places")))
     # The text of one row of each text that meets others; ids alone may be missing or shared by different texts.
-    wanted = texts.join(places, "text_id").select(F.col("row.doc_id").alias("id"), F.col("row.text_hash").alias("hash"), "text_id", "nodes", "places")
-    same_row = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash"))
+    wanted = texts.join(places, "text_id").select("row_key", "text_id", "nodes", "places")
     other = F.explode(F.sequence(F.lit(0), F.col("place.blocks") - 1))
-    compared = (source.join(wanted, same_row).dropDuplicates(["text_id"])
-                .withColumn("place", F.explode("places")).drop("places").withColumn("other", other)
+    compared = (source.withColumn("row_key", row_key(F.xxhash64("text"))).join(wanted, "row_key").dropDuplicates(["row_key", "text_id"])
+                .withColumn("place", F.explode("places")).drop("places", "row_key").withColumn("other", other)
                 .select("text_id", "text", "nodes", "place.tree", "place.block",
                         (F.col("place.block") != F.col("other")).alias("crossing"),
                         F.xxhash64("place.tree", "place.node", F.least("place.block", "other"),
