@@ -76,13 +76,16 @@ class Profiles:
 
     def __init__(self, rows: pd.DataFrame, depth: int):
         self.langs, self.depth = sorted(rows["lang"].unique()), depth
-        self.rows = [(rows["gram"][rows["lang"] == x].to_numpy(int), rows["place"][rows["lang"] == x].to_numpy(int)) for x in self.langs]
+        self.grams, column = np.unique(rows["gram"].to_numpy(int), return_inverse=True)
+        # The last column stands for n-grams that no profile holds.
+        self.places = np.full((len(self.langs), len(self.grams) + 1), depth, np.int32)
+        self.places[np.searchsorted(self.langs, rows["lang"].to_numpy(str)), column] = rows["place"]
+
+    def _places(self, grams: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.grams[:-1], grams)
+        return self.places[:, np.where(self.grams[at] == grams, at, len(self.grams))]
 
     def judge(self, texts: pa.Array) -> tuple[list[str], list[float]]:
-        if not hasattr(self, "places"):
-            self.places = np.full((len(self.langs), 1 << 24), self.depth, np.int16)
-            for row, (grams, place) in zip(self.places, self.rows):
-                row[grams] = place
         data, offsets = text_bytes(texts)
         found, scores = [], []
         for row, (at, to) in enumerate(zip(offsets, offsets[1:])):
@@ -94,7 +97,7 @@ class Profiles:
                 scores.append(0.0)
                 continue
             own = _ranked(*_grams(text), self.depth)
-            places = self.places[:, own]
+            places = self._places(own)
             away = np.where(places == self.depth, self.depth, np.abs(places - np.arange(len(own)))).sum(axis=1)
             best = int(away.argmin())
             found.append(self.langs[best])

@@ -1,10 +1,11 @@
 """Near copies: n-gram Jaccard join through a MinHash LSH forest.
 
-Every distinct text gets a label of MinHash values per tree of the forest.
-Texts that share a prefix of a label meet in a node of that tree. Matched
-prefixes are shortened until two texts of the wanted similarity share one in
-some tree with the target probability; pairs that meet are then compared on
-their whole shingle sets.
+Every distinct text gets a label of MinHash values per tree of the forest. The
+labels of a tree, in sorted order, are the leaves of a prefix trie: texts that
+share a prefix meet in a node. Leaves near each other show how similar the
+near copies of this corpus are. Matched prefixes start at full depth and are
+shortened until such copies share one in some tree with the target
+probability; pairs that meet are then compared on their whole shingle sets.
 """
 
 from __future__ import annotations
@@ -24,19 +25,60 @@ TREES = 10
 DEPTH = 8
 RECALL = 0.999
 BLOCK = 512
+BLOCK_WORDS = 1 << 20
 _COLUMNS = 2048
 
 
-def prefix_length(similarity: float, trees: int, depth: int, recall: float) -> int:
-    """The longest prefix at which two texts of ``similarity`` meet in some tree with probability ``recall``."""
+def prefix_length(similarity: np.ndarray, weight: np.ndarray, trees: int, depth: int, recall: float) -> int:
+    """The longest prefix that lets a share ``recall`` of weighted pairs of the given similarities meet in some tree."""
     length = depth
-    while length > 1 and 1 - (1 - similarity ** length) ** trees < recall:
+    while length > 1 and np.average(1 - (1 - similarity ** length) ** trees, weights=weight) < recall:
         length -= 1
     return length
 
 
-def _labels(words: int, trees: int, length: int):
-    seeds = mix(np.arange(1, trees * length + 1, dtype=np.uint64)) | np.uint64(1)
+def _neighbours(depth: int):
+    """How many of the other trees' values agree for leaves that share the first value of the sorted tree.
+
+    Leaves are compared at distances 1, 2, 4 and so on; a pair at distance d
+    stands for those at d to 2d - 1, so that large nodes count in full.
+    """
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = batch.column("label").flatten().to_numpy().reshape(batch.num_rows, -1)
+            apart = 1
+            while apart < len(labels):
+                at = np.flatnonzero(labels[apart:, 0] == labels[:-apart, 0])
+                if not len(at):
+                    break
+                pairs = np.bincount((labels[at, depth:] == labels[at + apart, depth:]).sum(axis=1)) * apart
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pairs))), pa.array(pairs)], ["agree", "pairs"])
+                apart *= 2
+    return compare
+
+
+def matched_length(texts: DataFrame, similarity: float, trees: int, depth: int, recall: float) -> int:
+    """How long a prefix near copies must share, from the similarities found in the first tree's sorted labels.
+
+    It is never shorter than pairs of exactly ``similarity`` need, and that
+    long where the tree holds no near copies.
+    """
+    values = (trees - 1) * depth
+    least = similarity - (similarity * (1 - similarity) / values) ** 0.5  # values agree by chance; one standard error counts as near
+    leaves = texts.select("label", "text_id").orderBy(F.slice("label", 1, depth), "text_id").select("label")
+    found = (leaves.mapInArrow(_neighbours(depth), "agree long, pairs long").groupBy("agree").agg(F.sum("pairs").alias("pairs"))
+             .where(F.col("agree") >= least * values).toPandas())
+    if found.empty:
+        return prefix_length(np.array([similarity]), np.ones(1), trees, depth, recall)
+    near = found["agree"].to_numpy(float) / values
+    # The rarer it is that such a pair shares a first value, the more pairs each one found stands for.
+    return max(prefix_length(near, found["pairs"].to_numpy(float) / near, trees, depth, recall),
+               prefix_length(np.array([similarity]), np.ones(1), trees, depth, recall))
+
+
+def _labels(words: int, trees: int, depth: int):
+    seeds = mix(np.arange(1, trees * depth + 1, dtype=np.uint64)) | np.uint64(1)
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -44,21 +86,20 @@ def _labels(words: int, trees: int, length: int):
                 found = words_of(part.column("text"))
                 shingles = shingles_of(found, words)
                 some = np.flatnonzero(shingles.counts)
-                nodes = np.zeros((part.num_rows, trees), np.uint64)
+                labels = np.zeros((part.num_rows, trees * depth), np.uint16)
                 sequence = np.zeros((part.num_rows, 2), np.uint64)
                 if len(some):
                     at = shingles.bounds[some]
                     for k, seed in enumerate(seeds):
-                        least = np.minimum.reduceat(mix_light(shingles.hashes, seed), at)
-                        nodes[some, k // length] = mix(nodes[some, k // length] + least)
+                        labels[some, k] = mix(np.minimum.reduceat(mix_light(shingles.hashes, seed), at)) & np.uint64(0xFFFF)
                     place = np.arange(len(found.hashes), dtype=np.uint64) - np.repeat(found.bounds[:-1], found.counts).astype(np.uint64)
                     at = found.bounds[some]
                     for k in (0, 1):
                         sequence[some, k] = np.add.reduceat(mix(found.hashes + mix(place * np.uint64(2) + np.uint64(k))), at)
-                lists = pa.ListArray.from_arrays(np.arange(0, nodes.size + 1, trees, dtype=np.int32), nodes.view(np.int64).ravel())
+                lists = pa.ListArray.from_arrays(np.arange(0, labels.size + 1, trees * depth, dtype=np.int32), labels.view(np.int16).ravel())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("text_hash"), pa.array(sequence[:, 0].view(np.int64)), pa.array(sequence[:, 1].view(np.int64)),
-                     pa.array(shingles.counts > 0), lists], ["doc_id", "text_hash", "h1", "h2", "has_words", "nodes"])
+                     pa.array(found.counts), lists], ["doc_id", "text_hash", "h1", "h2", "n_words", "label"])
     return label
 
 
@@ -140,23 +181,26 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     doc_id are copies like any other and share the verdict of their text.
 
     Texts of the same words are compared once. The texts of a node are compared
-    in blocks of about ``BLOCK``; nodes of more texts become several blocks and
-    every pair of blocks is compared, so no pair that meets is left out, no
-    task holds a whole large node, and no row is made per pair.
+    in blocks of about ``BLOCK`` texts or ``BLOCK_WORDS`` words; larger nodes
+    become several blocks and every pair of blocks is compared, so no pair that
+    meets is left out, no task holds a whole large node, and no row is made per
+    pair.
     """
-    length = prefix_length(similarity, trees, depth, recall)
     row_key = lambda text_hash: F.xxhash64(F.col("doc_id").isNull(), "doc_id", text_hash)
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     labelled = source.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-        _labels(words, trees, length),
-        "doc_id long, text_hash long, h1 long, h2 long, has_words boolean, nodes array<long>").checkpoint()
-    texts = (labelled.where("has_words").groupBy("h1", "h2")
-             .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.min("nodes").alias("nodes"),
+        _labels(words, trees, depth),
+        "doc_id long, text_hash long, h1 long, h2 long, n_words long, label array<short>").checkpoint()
+    texts = (labelled.where("n_words > 0").groupBy("h1", "h2")
+             .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("label").alias("label"), F.first("n_words").alias("n_words"),
                   F.min(row_key("text_hash")).alias("row_key"))
              .withColumn("text_id", F.monotonically_increasing_id()).checkpoint())
-    meeting = texts.select("text_id", F.posexplode("nodes").alias("tree", "node"))
-    crowded = (meeting.groupBy("tree", "node").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-               .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")).drop("n").checkpoint())
+    length = matched_length(texts, similarity, trees, depth, recall)
+    texts = texts.withColumn("nodes", F.array(*[F.xxhash64(F.slice("label", k * depth + 1, length)) for k in range(trees)])).drop("label")
+    meeting = texts.select("text_id", "n_words", F.posexplode("nodes").alias("tree", "node"))
+    crowded = (meeting.groupBy("tree", "node").agg(F.count(F.lit(1)).alias("n"), F.sum("n_words").alias("words")).where("n > 1")
+               .select("tree", "node", F.ceil(F.greatest(F.col("n") / BLOCK, F.col("words") / BLOCK_WORDS)).cast("int").alias("blocks"))
+               .checkpoint())
     block = F.when(F.col("blocks") == 1, 0).otherwise(F.pmod(F.xxhash64("text_id"), F.col("blocks"))).cast("int")
     places = (meeting.join(crowded, ["tree", "node"]).withColumn("block", block)
               .groupBy("text_id").agg(F.collect_list(F.struct("tree", "node", "block", "blocks")).alias("places")))
@@ -179,7 +223,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     classes = (classes.join(named, "component")
                .select("h1", "h2", "class_id", F.coalesce("links", F.lit(0).cast("long")).alias("links"), "copies").checkpoint())
     alone = F.col("copies").isNull()
-    return labelled.drop("nodes").join(classes, ["h1", "h2"], "left").select(
+    return labelled.drop("label").join(classes, ["h1", "h2"], "left").select(
         "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("links", F.lit(0).cast("long")).alias("links"), F.coalesce("copies", F.lit(1).cast("long")).alias("copies"),
         (alone | F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("kept"), "text_hash")

@@ -5,7 +5,7 @@ import random
 
 from demandlab.llm.components import connected_components
 from demandlab.llm.exact_copies import drop_exact_copies, exact_copies
-from demandlab.llm.near_copies import drop_near_copies, near_copies
+from demandlab.llm.near_copies import drop_near_copies, matched_length, near_copies
 from tests.llm.conftest import PASSAGE, WORDS
 
 
@@ -49,6 +49,20 @@ def test_near_copies_match_brute_force(documents):
     assert drop_near_copies(documents(*texts)).count() == len({r.class_id for r in got.values()})
 
 
+def test_prefixes_are_as_long_as_the_copies_found_allow(spark):
+    rnd = random.Random(3)
+
+    def length(similarity):
+        rows = []
+        for pair in range(400):  # made-up labels of 10 trees with 8 values each
+            label = [rnd.randrange(-30000, 30000) for _ in range(80)]
+            rows += [(2 * pair, label), (2 * pair + 1, [x if rnd.random() < similarity else 31000 for x in label])]
+        return matched_length(spark.createDataFrame(rows, "text_id long, label array<short>"), 0.8, 10, 8, 0.999)
+    assert length(0.99) == 8
+    assert 3 < length(0.88) < 8
+    assert length(0.8) == length(0) == 3
+
+
 def test_missing_and_shared_ids_lose_no_link(documents):
     texts = [f"{PASSAGE} {PASSAGE} {PASSAGE} {k}" for k in range(12)]
     assert {r.links for r in near_copies(documents(*texts, ids=[None] * 6 + [7] * 6)).collect()} == {11}
@@ -61,6 +75,12 @@ def test_a_crowded_node_loses_no_link(documents, monkeypatch):
     assert {(r.class_id, r.links) for r in near_copies(docs).collect()} == {(0, 59)}
 
 
+def test_a_node_of_long_texts_is_compared_in_parts(documents, monkeypatch):
+    monkeypatch.setattr("demandlab.llm.near_copies.BLOCK_WORDS", 200)
+    docs = documents(*[f"{PASSAGE} {PASSAGE} {PASSAGE} {k}" for k in range(20)])
+    assert {(r.class_id, r.links) for r in near_copies(docs).collect()} == {(0, 19)}
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     edges = [(k, k + 1) for k in range(200)] + [(1000, 1001 + k) for k in range(50)] + [(None, 5), (5000, 5000)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
