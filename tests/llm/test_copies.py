@@ -56,7 +56,7 @@ def test_prefixes_are_as_long_as_the_copies_found_allow(spark):
         rows = []
         for pair in range(400):  # made-up labels of 10 trees with 8 values each
             label = [rnd.randrange(-30000, 30000) for _ in range(80)]
-            rows += [(2 * pair, label), (2 * pair + 1, [x if rnd.random() < similarity else 31000 for x in label])]
+            rows += [(2 * pair, label), (2 * pair + 1, [x if rnd.random() < similarity else rnd.randrange(-30000, 30000) for x in label])]
         return matched_length(spark.createDataFrame(rows, "text_id long, label array<short>"), 0.8, 10, 8, 0.999)
     assert length(0.99) == 8
     assert 3 < length(0.88) < 8
