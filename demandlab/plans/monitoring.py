@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.config import RunConfig
 from demandlab.operators import model as dm
-from demandlab.operators import monitoring
+from demandlab.operators import monitoring, repricing
 from demandlab.plans.common import DEFAULT, SPAN_OFFSETS, TRAINING_OFFSETS, inputs, materialized, store, training_items
 from demandlab.plans.features import build_scoring_features, build_training_features
 from demandlab.plans.modelling import saved_or_trained_model
@@ -43,3 +43,10 @@ def rival_price_index(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAU
     """Each competitor's price level against ours on every day of the event span."""
     t = inputs(spark, data_dir)
     return monitoring.rival_price_index(t.competitor_quotes(), t.price_changes(), training_items(t), cfg.snapshots(SPAN_OFFSETS))
+
+
+def price_change_effect(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Whether each repricing of the event span paid, next to SKUs of its type whose price stayed put."""
+    t = inputs(spark, data_dir)
+    return repricing.price_change_effect(t.order_events(), t.price_changes(), training_items(t), t.products(),
+                                         cfg.snapshots(SPAN_OFFSETS), cfg.n, cfg.sale_code)

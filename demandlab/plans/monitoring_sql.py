@@ -61,3 +61,27 @@ SELECT t.snapshot_date, t.competitor_id, count(*) AS matched_skus,
        count(*) FILTER (WHERE t.price < p.web_price - 0.00005) AS cheaper_skus, 100 * sum(t.price) / sum(p.web_price) AS price_index
 FROM theirs t JOIN price_sku p ON p.snapshot_date = t.snapshot_date AND p.sku = t.sku
 WHERE p.web_price > 0 GROUP BY t.snapshot_date, t.competitor_id"""
+
+PRICE_CHANGE_EFFECT_SQL = f"""{with_blocks(SPAN)},
+types AS (
+  SELECT i.sku, p.type_id FROM (SELECT sku, min(item_id) AS item_id FROM items GROUP BY sku) i JOIN products p ON p.item_id = i.item_id),
+seen AS (
+  SELECT p.snapshot_date AS d, p.sku, p.web_price AS price, p.base_price AS cost, coalesce(l.sales, 0) AS units
+  FROM price_sku p LEFT JOIN label l ON l.snapshot_date = p.snapshot_date AND l.sku = p.sku WHERE p.web_price IS NOT NULL),
+around AS (
+  SELECT a.d, a.sku, a.price, a.cost, max(b.price) FILTER (WHERE b.d = a.d - 1) AS old_price,
+         max(b.price) FILTER (WHERE b.d < a.d) - min(b.price) FILTER (WHERE b.d < a.d) AS spread_before,
+         max(b.price) FILTER (WHERE b.d >= a.d) - min(b.price) FILTER (WHERE b.d >= a.d) AS spread_after,
+         sum(b.units) FILTER (WHERE b.d <= a.d - 2) AS units_before, sum(b.units) FILTER (WHERE b.d >= a.d) AS units_after
+  FROM seen a JOIN seen b ON b.sku = a.sku AND b.d BETWEEN a.d - 8 AND a.d + 6
+  GROUP BY a.d, a.sku, a.price, a.cost HAVING count(*) = 15),
+calm AS (
+  SELECT *, abs(price - old_price) > 0.00005 AS changed FROM around JOIN types USING (sku)
+  WHERE spread_before <= 0.00005 AND spread_after <= 0.00005),
+steady AS (
+  SELECT type_id, d, count(*) AS n, sum(units_before) AS b, sum(units_after) AS a FROM calm WHERE NOT changed GROUP BY type_id, d),
+effect AS (
+  SELECT c.*, coalesce(s.n, 0) AS steady_skus, CASE WHEN s.b > 0 THEN units_before * s.a / s.b::DOUBLE END AS expected_units
+  FROM calm c LEFT JOIN steady s ON s.type_id = c.type_id AND s.d = c.d WHERE changed)
+SELECT d AS snapshot_date, sku, old_price, price AS new_price, units_before, units_after, steady_skus, expected_units,
+       units_after * (price - cost) - expected_units * (old_price - cost) AS profit_gain FROM effect"""

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.config import RunConfig
-from demandlab.plans.common import DEFAULT, store
+from demandlab.plans.common import DEFAULT, inputs, store
 from demandlab.session import content_version, is_file
+from demandlab.sources.schemas import UNDERCUT_ALERTS
 from demandlab.sources.tables import stream_source
 from demandlab.streaming import facts
 
@@ -51,6 +52,15 @@ def competitor_quotes_stream_daily(spark: SparkSession, data_dir: str, cfg: RunC
                                              "avg_price", "max_price")
 
 
+def undercut_alerts_stream(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Every rival quote below the price we asked at its moment; a changed price log judges all quotes anew."""
+    log = content_version(spark, f"{data_dir.rstrip('/')}/price_changes.parquet")
+    result, checkpoint = stored_stream(spark, data_dir, f"undercut_alerts_{log}", "competitor_quotes")
+    facts.run_to_end(facts.undercut_alerts_stream(spark, _source(data_dir, "competitor_quotes"), inputs(spark, data_dir).price_changes(),
+                                                  result, checkpoint))
+    return spark.read.schema(UNDERCUT_ALERTS).parquet(result).drop("quote_date")
+
+
 def click_features_stream(spark: SparkSession, data_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     result, checkpoint = stored_stream(spark, data_dir, "click_features", "site_events")
     facts.run_to_end(facts.click_features_stream(spark, _source(data_dir, "site_events"), result, checkpoint))

@@ -23,3 +23,15 @@ SELECT item_id, CAST(price_ts AS DATE) AS quote_date, count(price) AS competitor
 FROM competitor_quotes GROUP BY item_id, CAST(price_ts AS DATE)"""
 
 CLICK_FEATURES_STREAM_SQL = CLICK_FEATURES_SQL
+
+UNDERCUT_ALERTS_STREAM_SQL = f"""WITH {PRICE_LOG},
+quotes AS (
+  SELECT item_id, competitor_id, price_ts, CAST(min(price) AS DOUBLE) AS rival_price
+  FROM competitor_quotes WHERE price IS NOT NULL GROUP BY item_id, competitor_id, price_ts),
+judged AS (
+  SELECT q.*, CAST(p.web_price AS DOUBLE) AS our_price,
+         row_number() OVER (PARTITION BY q.item_id, q.competitor_id, q.price_ts
+                            ORDER BY p.moment DESC, p.start_price DESC NULLS LAST, p.web_price DESC NULLS LAST) AS rn
+  FROM quotes q JOIN price_log p ON p.item_id = q.item_id AND p.moment <= q.price_ts)
+SELECT item_id, competitor_id, price_ts, rival_price, our_price, 100 * (our_price - rival_price) / our_price AS undercut_pct
+FROM judged WHERE rn = 1 AND our_price > 0 AND our_price - rival_price > 0.00005"""

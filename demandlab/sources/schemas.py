@@ -85,6 +85,17 @@ TABLES = {
     "site_events": SITE_EVENTS,
 }
 
+# Stored quotes of rivals below our price of their moment.
+UNDERCUT_ALERTS = _fields(
+    ("item_id", T.LongType()),
+    ("competitor_id", T.LongType()),
+    ("price_ts", T.TimestampNTZType()),
+    ("rival_price", T.DoubleType()),
+    ("our_price", T.DoubleType()),
+    ("undercut_pct", T.DoubleType()),
+    ("quote_date", T.DateType()),
+)
+
 # Stored periods of prices; ``ends`` is the month of valid_to, or "open".
 PRICE_PERIODS = _fields(
     ("item_id", T.LongType()),

@@ -19,9 +19,11 @@ from demandlab.operators.clicks import click_features
 from demandlab.operators.competitors import daily_quote_stats
 from demandlab.operators.price_periods import merge_price_rows
 from demandlab.operators.prices import price_rows
+from demandlab.operators.repricing import undercut_quotes
 from demandlab.operators.sales import daily_item_sales
+from demandlab.session import path_exists
 from demandlab.sources import schemas
-from demandlab.streaming.upsert import upsert_partitions
+from demandlab.streaming.upsert import replace_partitions, upsert_partitions
 
 # Parts of a table without dates; a micro-batch rewrites those that its items are in.
 ITEM_BUCKETS = 64
@@ -86,6 +88,33 @@ def competitor_quotes_stream_daily(spark: SparkSession, source: str, result: str
                   available_now)
 
 
+def undercut_alerts_stream(spark: SparkSession, source: str, price_changes: DataFrame, result: str, checkpoint: str,
+                           available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
+    """Rival quotes below our price of their moment, each once, at the lowest price that came in for it.
+
+    A quote is judged as it arrives, by the price log of its own time, so late
+    quotes need no state and a repeated one changes nothing.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        found = undercut_quotes(batch, price_changes).withColumn("quote_date", F.to_date("price_ts")).persist()
+
+        def merged() -> DataFrame:
+            alerts = found
+            if path_exists(spark, result):
+                touched = [row[0] for row in found.select("quote_date").distinct().collect()]
+                stored = spark.read.schema(schemas.UNDERCUT_ALERTS).parquet(result)
+                alerts = found.unionByName(stored.where(F.col("quote_date").isin(touched)))
+            lowest = F.min(F.struct("rival_price", "our_price", "undercut_pct")).alias("lowest")
+            return (alerts.groupBy("item_id", "competitor_id", "price_ts", "quote_date").agg(lowest)
+                    .select("item_id", "competitor_id", "price_ts", "lowest.*", "quote_date"))
+
+        replace_partitions(spark, merged, batch_id, result, "quote_date", schemas.UNDERCUT_ALERTS)
+        found.unpersist()
+
+    return _start(read_stream(spark, source, "competitor_quotes", max_files), checkpoint, sink, available_now)
+
+
 def click_features_stream(spark: SparkSession, source: str, result: str, checkpoint: str,
                           available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Views and cart additions per (event_date, sku) of cleaned keys."""
