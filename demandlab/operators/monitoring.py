@@ -20,6 +20,7 @@ from demandlab.functions.sampling import row_hash
 from demandlab.functions.time import at_midnight, midnight
 from demandlab.operators import model as dm
 from demandlab.operators import prices, sales
+from demandlab.operators.stats import prefix_sums
 from demandlab.sources.tables import Inputs
 
 # Source column and the column it refers to.
@@ -76,21 +77,6 @@ def reference_audit(keys: DataFrame) -> DataFrame:
     return _names(keys, "source", REFERENCES).join(counts, "source", "left").fillna(0)
 
 
-def _prefix_sums(rows: DataFrame, group: str, order: str, columns: list[str]) -> DataFrame:
-    """Add ``<column>_to``: the sum over the group's rows up to this one.
-
-    Rows are split into ranges of (group, order). Sums run inside each range,
-    and the few range totals carry them on, so that no task holds a whole group.
-    """
-    ranged = rows.repartitionByRange(group, order).withColumn("range", F.spark_partition_id()).checkpoint()
-    before = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    totals = ranged.groupBy(group, "range").agg(*[F.sum(c).alias(c) for c in columns])
-    starts = totals.select(group, "range", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_start") for c in columns])
-    inside = Window.partitionBy(group, "range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return (ranged.select("*", *[F.sum(c).over(inside).alias(f"{c}_in") for c in columns]).join(starts, [group, "range"])
-            .select(*rows.columns, *[(F.col(f"{c}_start") + F.col(f"{c}_in")).alias(f"{c}_to") for c in columns]))
-
-
 def predictor_drift(training: DataFrame, scoring: DataFrame, predictors=dm.PREDICTORS) -> DataFrame:
     """How far each predictor's values differ between two sets of unimputed feature rows.
 
@@ -109,7 +95,7 @@ def predictor_drift(training: DataFrame, scoring: DataFrame, predictors=dm.PREDI
               .agg(F.sum("a").alias("a"), F.sum("b").alias("b")).checkpoint())
     present = lambda c: F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col(c))), F.lit(0)).alias(f"{c}_present")
     totals = counts.groupBy("predictor").agg(F.sum("a").alias("a_rows"), F.sum("b").alias("b_rows"), present("a"), present("b"))
-    reached = _prefix_sums(counts.where("value is not null"), "predictor", "value", ["a", "b"])
+    reached = prefix_sums(counts.where("value is not null"), "predictor", "value", ["a", "b"])
     share = lambda c: F.try_divide(F.col(f"{c}_to"), F.col(f"{c}_present"))
     distance = (reached.join(totals, "predictor").groupBy("predictor")
                 .agg(F.max(F.abs(share("a") - share("b"))).alias("distance")))
@@ -173,7 +159,7 @@ def predictor_importance(model: Transformer, test: DataFrame, predictors: list[s
     in one pass.
     """
     draw = row_hash(seed, F.col("snapshot_date"), F.col("sku"))
-    ordered = _prefix_sums(dm.with_label(test).withColumns({"all": F.lit(1), "draw": draw, "one": F.lit(1)}), "all", "draw", ["one"])
+    ordered = prefix_sums(dm.with_label(test).withColumns({"all": F.lit(1), "draw": draw, "one": F.lit(1)}), "all", "draw", ["one"])
     placed = ordered.withColumn("place", F.col("one_to") - 1).drop("all", "draw", "one", "one_to").checkpoint()
     n = placed.count()
     chance = random.Random(seed)

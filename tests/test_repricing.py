@@ -12,7 +12,7 @@ SALE = 52000000011
 
 
 def _price(item_id, moment, price):
-    return (item_id, ts(moment), money(price), money(50), None, None, None, None)
+    return (item_id, ts(moment), money(price), money(50))
 
 
 def _quote(item_id, competitor_id, moment, price):
@@ -22,10 +22,9 @@ def _quote(item_id, competitor_id, moment, price):
 PRICES = [_price(1, "2024-03-01 00:00:00", 100), _price(1, "2024-03-05 12:00:00", 80), _price(2, "2024-03-05 12:00:00", 80)]
 
 
-def _price_log(spark):
-    names = schemas.PRICE_CHANGES.fieldNames()
-    rows = [dict(zip(("item_id", "moment", "price", "base_price"), r)) for r in PRICES]
-    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schemas.PRICE_CHANGES)
+def _price_log(spark, rows=PRICES):
+    rows = spark.createDataFrame(rows, "item_id long, moment timestamp_ntz, price decimal(18,4), base_price decimal(18,4)")
+    return spark.createDataFrame([], schemas.PRICE_CHANGES).unionByName(rows, allowMissingColumns=True)
 
 
 def test_quotes_are_judged_by_the_price_of_their_moment(spark):
@@ -55,10 +54,7 @@ def test_a_price_change_is_held_against_steady_skus(spark):
     days = [dt.date(2024, 3, 1) + dt.timedelta(days=k) for k in range(20)]
     sold = lambda sku, day, qty: (sku * 100 + day, sku, ts(f"2024-03-{day:02d} 10:00:00"), SALE, qty, ts(f"2024-03-{day:02d} 10:00:00"))
     t = frames(spark, products=[product(1, 1), product(2, 2)], order_events=[sold(1, 3, 10), sold(1, 12, 8), sold(2, 4, 10), sold(2, 13, 5)])
-    log = _price_log(spark).limit(0).unionByName(spark.createDataFrame(
-        [(1, ts("2024-02-01 00:00:00"), money(100), money(50)), (1, ts("2024-03-10 00:00:00"), money(120), money(50)),
-         (2, ts("2024-02-01 00:00:00"), money(30), money(20))],
-        "item_id long, moment timestamp_ntz, price decimal(18,4), base_price decimal(18,4)"), allowMissingColumns=True)
+    log = _price_log(spark, [_price(1, "2024-02-01 00:00:00", 100), _price(1, "2024-03-10 00:00:00", 120), _price(2, "2024-02-01 00:00:00", 30)])
     items = training_items(t.products(), t.brands(), t.product_types())
     row, = price_change_effect(t.order_events(), log, items, t.products(), days, 1, SALE).collect()
     assert (row.snapshot_date, row.sku, row.old_price, row.new_price) == (dt.date(2024, 3, 10), 1, 100.0, 120.0)
