@@ -21,6 +21,7 @@ from demandlab.llm.words import Words, words_of
 WINDOW = 10
 SHORTEST = 5
 BLOCK_BYTES = 16 << 20
+PLACES = 1 << 20
 _RUNS = "array<struct<item_id:string,item_word:long,doc_word:long,n_words:long>>"
 _RUN = pa.struct([("item_id", pa.string()), ("item_word", pa.int64()), ("doc_word", pa.int64()), ("n_words", pa.int64())])
 
@@ -72,7 +73,8 @@ class Benchmark:
         self.at = np.flatnonzero((at + window <= end) | (at == start) & (end - start >= shortest))
         self.item = np.repeat(np.arange(len(item_ids)), words.counts)[self.at]
         self.word = self.at - start[self.at]
-        self.length = np.minimum(end[self.at] - self.at, window)
+        self.end = end[self.at]
+        self.length = np.minimum(self.end - self.at, window)
         codes = (self.hashes >> np.uint64(48)).astype(np.uint16)
         place = np.arange(12)
         taken = codes[np.minimum(self.at[:, None] + place, len(codes) - 1)]
@@ -86,30 +88,42 @@ class Benchmark:
         return list(np.bitwise_or.reduce(four, axis=2).T)
 
     def search(self, words: Words) -> np.ndarray:
-        """Longest verbatim matches as rows of document word (over all texts), item, item word and length."""
+        """Longest verbatim matches as rows of document word (over all texts), item, item word and length.
+
+        Places are looked at in parts of about ``PLACES``. Of each part only those stay at which a longest match
+        begins or ends, so a word that both sides repeat very often takes little memory.
+        """
         if not len(self.at) or not len(words.hashes):
             return np.zeros((0, 4), np.int64)
         index = SuffixArray(words.hashes)
         low, high = index.bisect(self.low, False), index.bisect(self.high, True)
-        found = np.maximum(high - low, 0)
-        query = np.repeat(np.arange(len(found)), found)
-        place = index.order[np.arange(len(query)) - np.repeat(np.cumsum(found) - found - low, found)]
-        end = np.repeat(words.bounds[1:], words.counts)
-        inside = place + self.length[query] <= end[place]
-        query, place = query[inside], place[inside]
-        for k in range(int(self.length.max())):  # word codes can agree where words differ
-            same = (k >= self.length[query]) | (
-                words.hashes[np.minimum(place + k, len(words.hashes) - 1)] == self.hashes[self.at[query] + k])
-            query, place = query[same], place[same]
-        item, word, length = self.item[query], self.word[query], self.length[query]
+        total = np.concatenate(([0], np.cumsum(np.maximum(high - low, 0))))
+        text_start, text_end = (np.repeat(x, words.counts) for x in (words.bounds[:-1], words.bounds[1:]))
+        begins, ends = [], []
+        first = 0
+        while first < len(low):
+            last = max(first + 1, int(np.searchsorted(total, total[first] + PLACES, "right")) - 1)
+            query = np.repeat(np.arange(first, last), np.diff(total[first:last + 1]))
+            place = index.order[np.arange(total[first], total[last]) - total[query] + low[query]]
+            first = last
+            inside = place + self.length[query] <= text_end[place]
+            query, place = query[inside], place[inside]
+            for k in range(int(self.length.max())):  # word codes can agree where words differ
+                same = (k >= self.length[query]) | (
+                    words.hashes[np.minimum(place + k, len(words.hashes) - 1)] == self.hashes[self.at[query] + k])
+                query, place = query[same], place[same]
+            at, behind = self.at[query], place + self.length[query]
+            begin = (self.word[query] == 0) | (place == text_start[place]) | (words.hashes[place - 1] != self.hashes[at - 1])
+            after = at + self.length[query]
+            end = (after == self.end[query]) | (behind == text_end[place]) | (
+                words.hashes[np.minimum(behind, len(words.hashes) - 1)] != self.hashes[np.minimum(after, len(self.hashes) - 1)])
+            begins.append((self.item[query[begin]], self.word[query[begin]], place[begin]))
+            ends.append((self.item[query[end]], self.word[query[end]], place[end], behind[end]))
+        item, word, place = (np.concatenate(x) for x in zip(*begins))
         order = np.lexsort((place, place - word, item))
-        item, word, length, place = (x[order] for x in (item, word, length, place))
-        begins = np.ones(len(order), bool)
-        begins[1:] = (item[1:] != item[:-1]) | (place[1:] - word[1:] != place[:-1] - word[:-1]) | (place[1:] != place[:-1] + 1) \
-            | (np.searchsorted(words.bounds, place[1:], "right") != np.searchsorted(words.bounds, place[:-1], "right"))
-        first = np.flatnonzero(begins)
-        last = np.concatenate((first[1:], [len(order)]))[:len(first)] - 1
-        return np.stack((place[first], item[first], word[first], place[last] - place[first] + length[last]), axis=1)
+        last_item, last_word, last_place, behind = (np.concatenate(x) for x in zip(*ends))
+        until = behind[np.lexsort((last_place, last_place - last_word, last_item))]
+        return np.stack((place[order], item[order], word[order], until - place[order]), axis=1)
 
 
 def _blocks(spark: SparkSession, benchmark: DataFrame, window: int, shortest: int = 1) -> list:
