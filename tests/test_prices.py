@@ -71,3 +71,35 @@ def test_many_days_equal_single_days(spark):
     together = sorted(prices.price_as_of(t.price_changes(), items, days).collect())
     alone = sorted(r for d in days for r in prices.price_as_of(t.price_changes(), items, [d]).collect())
     assert together == alone and len(together) == 15
+
+
+def _fanned_into_joins(plan, found):
+    """Whether the plan's rows come fanned out, not grouped since; joins that could broadcast such rows go to ``found``."""
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    fanned = [_fanned_into_joins(c, found) for c in children]
+    if plan.nodeName() == "Join":
+        outer = plan.joinType().toString() == "LeftOuter"
+        found += [plan.toString()] if any(fanned[1:] if outer else fanned) else []
+    return plan.nodeName() == "Generate" or (plan.nodeName() != "Aggregate" and any(fanned))
+
+
+def fanned_into_joins(frame):
+    """Joins that could broadcast rows fanned out to days, which Spark takes to be as few as they were before."""
+    found = []
+    _fanned_into_joins(frame._jdf.queryExecution().optimizedPlan(), found)
+    return found
+
+
+MONTH = [dt.date(2024, 3, d) for d in range(1, 31)]
+
+
+def _one_product(spark):
+    t = frames(spark, products=[product(1, 100)], price_changes=[_row(1, "2024-02-01 00:00:00", 100)])
+    return t, training_items(t.products(), t.brands(), t.product_types())
+
+
+def test_price_history_meets_its_skus_before_it_is_fanned_out(spark):
+    t, items = _one_product(spark)
+    got = prices.price_as_of(t.price_changes(), items, MONTH)
+    assert fanned_into_joins(got) == []
+    assert sorted(r.snapshot_date for r in got.collect()) == MONTH
