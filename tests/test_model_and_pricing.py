@@ -209,3 +209,11 @@ def test_error_history_keeps_one_set_of_rows_per_run_date(spark):
         rows = [r for r in rows if r.run_date == modelling.DEFAULT.run_date]
         assert sorted(r.method for r in rows) == ["last_window", "model", "training_median"]
         assert all(r.n > 0 and r.mae >= 0 for r in rows)
+
+
+def test_sweep_is_spread_over_tasks_after_a_join_on_sku(spark):
+    prices = spark.range(200).selectExpr("id AS sku", "10.0D AS web_price", "5.0D AS base_price")
+    features = prices.join(spark.range(200).selectExpr("id AS sku", "1 AS units"), "sku")
+    grid = pricing.price_grid(features)
+    assert grid.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert grid.count() == 200 * 101
