@@ -69,3 +69,13 @@ def test_scoring_items_keep_unknown_skus(spark):
     assert rows == [(100, 1, None), (200, 2, "Brand"), (300, None, None)]
     training = training_items(t.products(), t.brands(), t.product_types()).collect()
     assert [r.sku for r in training] == [200]
+
+
+def test_click_copies_are_dropped_after_events_are_dealt_by_id(spark):
+    day = dt.date(2024, 3, 1)
+    seen = spark.createDataFrame([(k % 50, day, k % 50, "view", "7") for k in range(100)],
+                                 "event_id long, event_date date, page_view_id long, action_type string, object_key string")
+    got = clicks.click_features(seen)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate [event_id") < plan.index("RepartitionByExpression [event_id")
+    assert [tuple(r) for r in got.collect()] == [(day, 7, 50, None)]
