@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from demandlab.operators import monitoring, prices
+from demandlab.operators import monitoring, prices, repricing
 from demandlab.operators.universe import training_items
 from helpers import frames, money, pct, product, ts
 
@@ -109,3 +109,9 @@ def test_observed_elasticity_broadcasts_no_fanned_prices(spark):
     t, items = _one_product(spark)
     sold = spark.createDataFrame([(1, 1, ts("2024-03-02 10:00:00"), 1, 2)], "event_id long, item_id long, event_ts timestamp_ntz, action_type_id int, qty int")
     assert fanned_into_joins(monitoring.observed_elasticity(sold, t.price_changes(), items, t.products(), MONTH, 1, 1)) == []
+
+
+def test_price_change_effect_broadcasts_no_fanned_prices(spark):
+    t, items = _one_product(spark)
+    sold = spark.createDataFrame([(1, 1, ts("2024-03-02 10:00:00"), 1, 2)], "event_id long, item_id long, event_ts timestamp_ntz, action_type_id int, qty int")
+    assert fanned_into_joins(repricing.price_change_effect(sold, t.price_changes(), items, t.products(), MONTH, 1, 1)) == []
