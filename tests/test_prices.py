@@ -115,3 +115,9 @@ def test_price_change_effect_broadcasts_no_fanned_prices(spark):
     t, items = _one_product(spark)
     sold = spark.createDataFrame([(1, 1, ts("2024-03-02 10:00:00"), 1, 2)], "event_id long, item_id long, event_ts timestamp_ntz, action_type_id int, qty int")
     assert fanned_into_joins(repricing.price_change_effect(sold, t.price_changes(), items, t.products(), MONTH, 1, 1)) == []
+
+
+def test_rival_price_index_broadcasts_no_fanned_prices(spark):
+    t, items = _one_product(spark)
+    quotes = frames(spark, competitor_quotes=[(1, 7, ts("2024-03-02 10:00:00"), money(90))]).competitor_quotes()
+    assert fanned_into_joins(monitoring.rival_price_index(quotes, t.price_changes(), items, MONTH)) == []
