@@ -2,7 +2,9 @@ import datetime as dt
 
 import pytest
 
+from demandlab.config import RunConfig
 from demandlab.operators import monitoring, prices, repricing
+from demandlab.operators.assembly import feature_table
 from demandlab.operators.universe import training_items
 from helpers import frames, money, pct, product, ts
 
@@ -121,3 +123,8 @@ def test_rival_price_index_broadcasts_no_fanned_prices(spark):
     t, items = _one_product(spark)
     quotes = frames(spark, competitor_quotes=[(1, 7, ts("2024-03-02 10:00:00"), money(90))]).competitor_quotes()
     assert fanned_into_joins(monitoring.rival_price_index(quotes, t.price_changes(), items, MONTH)) == []
+
+
+def test_features_of_many_days_broadcast_no_fanned_prices(spark):
+    t, items = _one_product(spark)
+    assert fanned_into_joins(feature_table(t, items, MONTH, RunConfig(), ["price"], reuse_items=False)) == []
