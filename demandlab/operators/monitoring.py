@@ -131,7 +131,9 @@ def rival_price_index(quotes: DataFrame, price_changes: DataFrame, items: DataFr
 
     A quote at midnight counts for the day it ends and the day it begins.
     Quotes are reduced to one per item, competitor and date before they are
-    joined, so much-watched items do no harm.
+    joined, so much-watched items do no harm. They meet their SKUs by a sorted
+    join: Spark knows quotes by the size of their compressed files and would
+    broadcast them, at many times that size in memory.
     """
     ts = F.col("price_ts")
     lowest = (quotes.where((ts >= midnight(min(days))) & (ts <= midnight(max(days) + dt.timedelta(days=1))))
@@ -139,7 +141,7 @@ def rival_price_index(quotes: DataFrame, price_changes: DataFrame, items: DataFr
               .groupBy("item_id", "competitor_id", F.to_date(ts).alias("date"), at_midnight(ts).alias("at_midnight"))
               .agg(F.min("price").alias("price")))
     offsets = F.when(F.col("at_midnight"), F.array(F.lit(-1), F.lit(0))).otherwise(F.array(F.lit(0)))
-    theirs = (lowest.join(items.where("item_id is not null").select("item_id", "sku"), "item_id")
+    theirs = (lowest.hint("merge").join(items.where("item_id is not null").select("item_id", "sku"), "item_id")
               .withColumn("offset", F.explode(offsets)).withColumn("snapshot_date", F.date_add("date", F.col("offset")))
               .where(F.col("snapshot_date").isin(days))
               .groupBy("snapshot_date", "sku", "competitor_id").agg(F.min("price").cast("double").alias("theirs")))

@@ -125,6 +125,22 @@ def test_rival_price_index_broadcasts_no_fanned_prices(spark):
     assert fanned_into_joins(monitoring.rival_price_index(quotes, t.price_changes(), items, MONTH)) == []
 
 
+def _broadcast_columns(node):
+    """The columns of every table that the plan sends whole to all executors."""
+    children = [node.children().apply(i) for i in range(node.children().size())]
+    own = [node.output().toString()] if node.nodeName() == "BroadcastExchange" else []
+    return own + [x for c in children for x in _broadcast_columns(c)]
+
+
+def test_rival_price_index_broadcasts_no_quotes(spark):
+    t, items = _one_product(spark)
+    quotes = frames(spark, competitor_quotes=[(1, 7, ts("2024-03-02 10:00:00"), money(90))]).competitor_quotes()
+    found = monitoring.rival_price_index(quotes, t.price_changes(), items, MONTH)
+    sent = _broadcast_columns(found._jdf.queryExecution().executedPlan().initialPlan())
+    assert not [x for x in sent if "competitor_id" in x]
+    assert [tuple(r)[1:4] for r in found.collect()] == [(7, 1, 1)]
+
+
 def test_features_of_many_days_broadcast_no_fanned_prices(spark):
     t, items = _one_product(spark)
     assert fanned_into_joins(feature_table(t, items, MONTH, RunConfig(), ["price"], reuse_items=False)) == []
