@@ -7,8 +7,8 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from demandlab.operators import monitoring
-from demandlab.plans import backfill, modelling
+from demandlab.operators import assembly, monitoring
+from demandlab.plans import backfill, features, modelling
 from demandlab.plans import monitoring as jobs
 from demandlab.plans.common import store
 from tests.helpers import frames, money, product, ts
@@ -68,6 +68,18 @@ def test_backfilled_dates_do_not_depend_on_each_other(spark):
     assert alone[:4] == together[0][:4] and alone[4:] == pytest.approx(together[0][4:])
 
 
+def test_backfilled_dates_share_one_build_of_their_days(spark, monkeypatch):
+    built = []
+
+    def counted(inputs, items, days, *rest, **options):
+        built.append(len(days))
+        return assembly.feature_table(inputs, items, days, *rest, **options)
+
+    monkeypatch.setattr(features, "feature_table", counted)
+    rows = backfill.run_date_backfill(spark, data_dir("sf0.001"), (dt.date(2026, 12, 30), dt.date(2027, 1, 1))).collect()
+    assert len(rows) == 2 and built == [10, 2]
+
+
 def test_a_date_without_training_rows_has_no_model(spark):
     day = dt.date(2020, 1, 1)
     row = backfill.run_date_backfill(spark, data_dir("sf0.001"), (day,)).first()
