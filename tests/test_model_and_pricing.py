@@ -61,6 +61,21 @@ def test_leaves_hold_the_weighted_medians_of_their_labels(spark):
     assert [r.prediction for r in model.transform(leaved).collect()] == [3.0, 3.0, 5.0, 0.5, 2.5]
 
 
+def test_every_training_row_is_sent_through_the_trees_once(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    sent = spark.sparkContext.accumulator(0)
+
+    def leaves(label):
+        sent.add(1)
+        return [0.0, label % 2]
+
+    leaved = spark.range(6).select(F.col("id").cast("double").alias("label")).withColumn(
+        "leaves", array_to_vector(F.udf(leaves, "array<double>")("label")))
+    assert json.loads(fit_leaf_medians(leaved, "label").getOrDefault("medians")) == [[2.0], [2.0, 3.0]]
+    assert sent.value == 6
+
+
 def test_runs_of_other_parameters_have_their_own_model(spark):
     from conftest import data_dir
     from demandlab.plans import modelling
