@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -203,8 +204,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, id_col: str = "doc_id
         known, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for shard in runs(batches, "shard"):
             texts = shard.column("text").combine_chunks()
-            ids = [known.encode(x or "") + end for x in texts.to_pylist()]
-            length = np.array([len(x) // 4 for x in ids])
+            ids = known.encode_all(texts, end)
+            length = pc.binary_length(ids).to_numpy() // 4
             order = np.array(_related_order(texts, length, held.value, usual))
             length = length[order]
             ends = np.cumsum(length)
@@ -212,7 +213,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, id_col: str = "doc_id
             begin = np.union1d([0], cuts)[:-1]
             doc = np.searchsorted(ends, begin, "right")
             size = np.diff(np.append(begin, ends[-1]))
-            stream = pa.py_buffer(b"".join([ids[x] for x in order]))
+            stream = ids.take(pa.array(order)).buffers()[2]
             pieces = pa.Array.from_buffers(pa.large_binary(), len(begin), [None, pa.py_buffer(np.append(begin, ends[-1]) * 4), stream])
             made = pa.RecordBatch.from_arrays(
                 [shard.column("doc_id").combine_chunks().take(pa.array(order[doc])), pa.array(begin - (ends - length)[doc]), pa.array(size),

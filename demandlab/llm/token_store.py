@@ -35,9 +35,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, id
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in slices(batch, "text"):
-                ids = [known.encode(x or "") + end for x in part.column("text").to_pylist()]
-                bounds = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
-                values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+                ids = known.encode_all(part.column("text"), end)
+                bounds = (np.frombuffer(ids.buffers()[1], np.int64) // 4).astype(np.int32)
+                values = pa.array(np.frombuffer(ids.buffers()[2], np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("part"), pa.array(np.arange(place, place + len(ids))), part.column("doc_id"),
                      pa.ListArray.from_arrays(bounds, values)], ["part", "place", "doc_id", "ids"])

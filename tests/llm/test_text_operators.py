@@ -11,7 +11,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from conftest import data_dir
 from demandlab.llm import contamination, jobs, language, packing, personal_data, quality, sharding, token_store, url_filter
-from demandlab.llm.tokens import encoder, read_tokenizer
+from demandlab.llm.tokens import Encoder, encoder, read_tokenizer
 from tests.llm.conftest import PASSAGE, WORDS
 
 
@@ -23,6 +23,32 @@ def test_words_are_encoded_as_the_library_encodes_the_text():
         assert np.frombuffer(encoder(read_tokenizer()).encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_columns_are_encoded_as_the_library_encodes_each_text():
+    plain = Tokenizer.from_str(read_tokenizer())
+    plain.encode_special_tokens = True
+    # Made-up runs of what tokenizers cut by rules of their own: white space beyond ASCII, apostrophes, signs, digits, other scripts.
+    parts = [*" \n\t'.,#_5²½aséß日—", "\u00a0", "\u3000", "\u2028", "\x1c", "'ll", "'t", "  ", "word", "<|endoftext|>"]
+    rng = np.random.default_rng(5)
+    texts = [None, "", *("".join(rng.choice(parts, size)) for size in rng.integers(0, 12, 5000)), "é\u00a0 ", "x", ""]
+    found = encoder(read_tokenizer()).encode_all(pa.array(texts), b"\1\0\0\0").to_pylist()
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [plain.encode(x or "", add_special_tokens=False).ids + [1] for x in texts]
+
+
+def test_a_word_is_encoded_once_whatever_sign_follows(monkeypatch):
+    known, asked = Encoder(read_tokenizer()), []
+    letters = known._letters
+    monkeypatch.setattr(known, "_letters", lambda words: asked.extend(words) or letters(words))
+    known.encode_all(pa.array(["a river, a river; (river)\nriver... a river", "river\nriver! a river's"]))
+    assert sorted(asked) == [" a", " river", "a", "river"]
+
+
+def test_tokenizers_with_other_rules_get_whole_texts():
+    letters = pre_tokenizers.ByteLevel.alphabet()
+    plain = Tokenizer(models.BPE(vocab={x: k for k, x in enumerate([*sorted(letters), "a,"])}, merges=[("a", ",")]))
+    plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    assert np.frombuffer(encoder(plain.to_str()).encode("a, a,b"), "<u4").tolist() == plain.encode("a, a,b").ids
+
+
 def test_runs_of_spaces_that_are_tokens_stay_whole():
     letters = pre_tokenizers.ByteLevel.alphabet()
     model = models.BPE(vocab={x: k for k, x in enumerate([*sorted(letters), "ĠĠ"])}, merges=[("Ġ", "Ġ")])
